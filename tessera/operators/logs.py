@@ -18,20 +18,26 @@ def _bytes_or_zero() -> F.Column:
     return F.coalesce(F.col("bytes"), F.lit(0).cast("bigint"))
 
 
-def access_log_report(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """Requests and bytes per (address, user, whole request).
+def report_records(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """One (ip, user, request, n = 1, bytes) record per line, keyed as the access-log report keys it.
 
     Matched lines of anonymous users ('-', in any case) and unmatched lines
-    share the key of three nulls; their bytes still count (unmatched lines add
-    0).  Byte fields that are not integers count 0; sums are 64-bit.
+    get the key of three nulls; their bytes still count (unmatched lines add
+    0).  Byte fields that are not integers count 0.
     """
     parsed = parse_access_log(lines, line_col)
     named = F.col("matched") & (F.lower(F.col("user")) != "-")
-    keyed = parsed.select(
+    return parsed.select(
         F.when(named, F.col("ip")).alias("ip"),
         F.when(named, F.col("user")).alias("user"),
         F.when(named, F.col("request")).alias("request"),
+        F.lit(1).cast("bigint").alias("n"),
         _bytes_or_zero().alias("bytes"))
+
+
+def access_log_report(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Requests and bytes per (address, user, whole request); sums are 64-bit."""
+    keyed = report_records(lines, line_col)
     return (keyed.groupBy("ip", "user", "request")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")))
 

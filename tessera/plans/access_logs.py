@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.logs import parse_access_log
-from tessera.operators import logs
+from tessera.operators import callbacks, logs
 from tessera.sources.tables import read_table
 
 
@@ -136,3 +136,22 @@ SELECT value, count(*)::BIGINT AS copies FROM access_logs GROUP BY value HAVING
 LOG_UNMATCHED_LINES_SQL = PARSED_LOGS_SQL + """
 SELECT value, source FROM parsed WHERE NOT matched
 """
+
+
+def add_counts(a: tuple, b: tuple) -> tuple:
+    """Merge of two (requests, bytes) records: both summed."""
+    return a[0] + b[0], a[1] + b[1]
+
+
+def user_reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log records (ip, user, request, 1, bytes) merged per key by a Python merge function.
+
+    The records are keyed as the access-log report keys them (anonymous and
+    unmatched lines under the null key), so the result equals that report.
+    """
+    records = logs.report_records(_lines(spark, data_dir))
+    return callbacks.reduce_by_key(records, ["ip", "user", "request"], ["n", "bytes"], add_counts,
+                                   "ip string, user string, request string, n bigint, bytes bigint")
+
+
+USER_REDUCE_BY_KEY_SQL = ACCESS_LOG_REPORT_SQL

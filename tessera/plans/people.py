@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.records import (conform_to, delimited_named, delimited_people, json_string_members,
                                        parse_people_json)
 from tessera.functions.records import json_object
+from tessera.operators.callbacks import map_rows
 from tessera.session import run_folder
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table, sql_on_file
@@ -180,3 +181,17 @@ def people_text_runtime_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 PEOPLE_TEXT_RUNTIME_SCHEMA_SQL = """
 SELECT 'Name: ' || split_part(value, ',', 1) AS label FROM person_text_lines
 """
+
+
+def name_and_age(value: str) -> tuple:
+    """A ``name, age`` line as (name, age): age is the trimmed second field as an integer, else None."""
+    parts = value.split(",")
+    age_text = parts[1].strip() if len(parts) > 1 else ""
+    digits = age_text[1:] if age_text[:1] in "+-" else age_text
+    age = int(age_text) if digits.isascii() and digits.isdigit() and -2**31 <= int(age_text) < 2**31 else None
+    return parts[0], age
+
+
+def user_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each people text line turned into one (name, age) row by a Python function."""
+    return map_rows(_text_lines(spark, data_dir), name_and_age, "name string, age int")

@@ -51,3 +51,18 @@ def read_partitioned(spark: SparkSession, root: str, merge_schema: bool = False)
     schemas (missing columns read as null); without it one file's schema wins.
     """
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(root)
+
+
+def path_exists(path: str) -> bool:
+    """Whether ``path`` (local, HDFS, S3, ... as pyarrow knows them) exists and is not an empty folder."""
+    import os
+
+    import pyarrow.fs as pafs
+
+    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    info = fs.get_file_info(root)
+    if info.type == pafs.FileType.NotFound:
+        return False
+    if info.type == pafs.FileType.Directory:
+        return bool(fs.get_file_info(pafs.FileSelector(root, recursive=False)))
+    return True
