@@ -35,24 +35,24 @@ _WHOLE_LINE_PATTERN = ACCESS_LOG_PATTERN[:-2] + "(?s:.*)"
 _JOINED_GROUPS = _NUL + _NUL.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
 
 
-def log_field_array(line: Column | str) -> Column:
-    """Array of the nine captured texts of a matching line; null when the line does not match."""
-    c = F.col(line) if isinstance(line, str) else line
-    joined = F.regexp_replace(c, _WHOLE_LINE_PATTERN, _JOINED_GROUPS)
-    fast = F.when(joined.startswith(_NUL), F.split(F.substring(joined, 2, 1 << 30), "\\x00"))
-    slow = F.when(c.rlike(ACCESS_LOG_PATTERN),
-                  F.array(*[F.regexp_extract(c, ACCESS_LOG_PATTERN, i)
-                            for i in range(1, len(LOG_FIELDS) + 1)]))
-    return F.when(F.instr(c, _NUL) > 0, slow).otherwise(fast)
-
-
 def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus ``matched`` and the nine typed fields (null for unmatched lines).
 
     ``status`` is a 32-bit integer; ``bytes`` a 64-bit integer, null when the
     field is '-' or otherwise not an integer.
+
+    The rewritten line is staged in its own projection: it is read twice
+    (prefix test and split), and staging keeps the optimizer from inlining the
+    pattern match into both uses.
     """
-    staged = lines.select(*keep, log_field_array(line_col).alias("_fields"))
+    line = F.col(line_col)
+    staged = lines.select(*keep, line.alias("_line"),
+                          F.regexp_replace(line, _WHOLE_LINE_PATTERN, _JOINED_GROUPS).alias("_joined"))
+    joined, raw = F.col("_joined"), F.col("_line")
+    fast = F.when(joined.startswith(_NUL), F.split(F.substring(joined, 2, 1 << 30), "\\x00"))
+    slow = F.when(raw.rlike(ACCESS_LOG_PATTERN),
+                  F.array(*[F.regexp_extract(raw, ACCESS_LOG_PATTERN, i) for i in range(1, len(LOG_FIELDS) + 1)]))
+    fields = staged.select(*keep, F.when(F.instr(raw, _NUL) > 0, slow).otherwise(fast).alias("_fields"))
     f = F.col("_fields")
     typed = {
         "status": f[5].cast("int"),
@@ -61,7 +61,13 @@ def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str,
     columns = [F.col(k) for k in keep] + [f.isNotNull().alias("matched")]
     for i, name in enumerate(LOG_FIELDS):
         columns.append(typed.get(name, f[i]).alias(name))
-    return staged.select(*columns)
+    return fields.select(*columns)
+
+
+def matches_log_pattern(line: Column | str) -> Column:
+    """Whether a line matches the log pattern (the same test as ``matched`` of the parser)."""
+    c = F.col(line) if isinstance(line, str) else line
+    return c.rlike(ACCESS_LOG_PATTERN)
 
 
 def request_time(time_text: Column | str) -> Column:

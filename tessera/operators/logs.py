@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.logs import parse_access_log, request_time, utc_day
+from tessera.functions.logs import matches_log_pattern, parse_access_log, request_time, utc_day
 from tessera.operators.relational import predicate_fraction, top_n
 
 
@@ -43,14 +43,18 @@ def access_log_report(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 
 def matched_lines(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed lines that match the log pattern."""
-    return parse_access_log(lines, line_col, keep).where("matched")
+    """Parsed lines that match the log pattern.
+
+    The match test is one ``rlike`` on the raw line, applied before parsing:
+    a filter on the parsed flag would be pushed below the parse with the
+    whole parsing expression substituted into it, running the pattern twice.
+    """
+    return parse_access_log(lines.where(matches_log_pattern(line_col)), line_col, keep)
 
 
 def unmatched_lines(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ("source",)) -> DataFrame:
-    """Lines the pattern rejects, unchanged, for inspection."""
-    parsed = parse_access_log(lines, line_col, keep=(line_col, *keep))
-    return parsed.where(~F.col("matched")).select(line_col, *keep)
+    """Lines the pattern rejects, unchanged, for inspection (no parsing needed)."""
+    return lines.where(~matches_log_pattern(line_col)).select(line_col, *keep)
 
 
 def bytes_by_day_status(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -91,8 +95,14 @@ def repeated_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def approx_daily_clients(lines: DataFrame, line_col: str = "value", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct client addresses per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_clients(lines: DataFrame, line_col: str = "value", rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct client addresses per UTC day (HyperLogLog++, relative standard error ``rsd``).
+
+    At 0.02 each sketch has 4,096 registers, so 95% of estimates fall within
+    about 3.2% of the exact count; a much smaller ``rsd`` multiplies the
+    sketch size (and the width of every partial-aggregation row) by four for
+    each halving.
+    """
     parsed = matched_lines(lines, line_col)
     return (parsed.select(utc_day(request_time("time")).alias("day"), "ip")
             .where(F.col("day").isNotNull())

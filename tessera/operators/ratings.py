@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,12 @@ def fit_als(train: DataFrame, user: str = "user_id", item: str = "item_id", rati
     """Alternating least squares on explicit ratings (distributed, block-partitioned by Spark ML)."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
               coldStartStrategy=cold_start, seed=seed, nonnegative=False, implicitPrefs=False)
-    return als.fit(train)
+    # ALS passes over its input several times; keep the parsed ratings instead of re-reading them.
+    cached = train.select(user, item, rating).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return als.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:

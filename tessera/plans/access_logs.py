@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.logs import parse_access_log
 from tessera.operators import callbacks, logs
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread_small_input
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_logs").select(*(columns or ("value",)))
+    lines = read_table(spark, data_dir, "access_logs").select(*(columns or ("value",)))
+    return spread_small_input(lines)
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.logs import parse_access_log, request_time
-from tessera.operators.logs import report_records
+from tessera.functions.logs import request_time
+from tessera.operators.logs import matched_lines, report_records
 from tessera.plans.access_logs import PARSED_LOGS_SQL
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import operators as ops
@@ -283,8 +283,8 @@ def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC hour of request time and status over log lines read as a stream, late lines included."""
     paths = stream_paths(spark, "log-stream-hourly-status")
-    parsed = parse_access_log(table_stream(spark, data_dir, "access_logs").select("value"))
-    timed = parsed.where("matched").select(request_time("time").alias("ts"), "status").where(F.col("ts").isNotNull())
+    parsed = matched_lines(table_stream(spark, data_dir, "access_logs").select("value"))
+    timed = parsed.select(request_time("time").alias("ts"), "status").where(F.col("ts").isNotNull())
     hourly = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("hour_start"), "status", "n"))
     run_update_log(hourly, paths)

@@ -58,3 +58,17 @@ def table_from_rows(spark: SparkSession, rows: Iterable, schema: StructType | st
 def integer_range(spark: SparkSession, start: int, end: int, name: str = "value") -> DataFrame:
     """Integers ``start`` to ``end`` inclusive, generated on the executors."""
     return spark.range(start, end + 1).withColumnRenamed("id", name)
+
+
+def spread_small_input(table: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``table`` spread round-robin over the cluster's cores when its scan yields fewer partitions.
+
+    A small file stored as one row group is read by one task; heavy per-row
+    work (pattern matching, tokenizing) on it would leave the other cores
+    idle.  Large inputs already have at least as many splits as cores and are
+    returned unchanged, without a shuffle.
+    """
+    target = min_partitions or table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() >= target:
+        return table
+    return table.repartition(target)
