@@ -195,3 +195,16 @@ def name_and_age(value: str) -> tuple:
 def user_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each people text line turned into one (name, age) row by a Python function."""
     return map_rows(_text_lines(spark, data_dir), name_and_age, "name string, age int")
+
+
+PEOPLE_JSON_REJECTS_SQL = """
+SELECT value AS line, 'not one JSON object' AS reason FROM person_json_lines
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""
+
+TEENAGER_REJECTS_SQL = f"""
+SELECT value AS line, 'fewer than two fields or age not an integer' AS reason
+FROM (SELECT value, {_TEXT_AGE_SQL} AS age_text FROM person_text_lines)
+WHERE NOT (len(string_split(value, ',')) >= 2 AND regexp_full_match(age_text, '[+-]?[0-9]+')
+           AND TRY_CAST(age_text AS INTEGER) IS NOT NULL)
+"""

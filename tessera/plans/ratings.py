@@ -109,3 +109,14 @@ def rating_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_USER_ACTIVITY_SQL = f"""
 SELECT user_id, count(*)::BIGINT AS n, min(ts) AS first_ts, max(ts) AS last_ts FROM ({RATINGS_SQL}) GROUP BY user_id
 """
+
+
+RATINGS_REJECTS_SQL = """
+SELECT value AS line, 'not four valid ''::'' fields' AS reason
+FROM (SELECT value, string_split(value, '::') AS f FROM rating_lines)
+WHERE NOT coalesce(len(f) = 4
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+  AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL, false)
+"""
