@@ -72,18 +72,21 @@ def reduce_by_key(table: DataFrame, keys: Sequence[str], values: Sequence[str],
 
     With no keys, all rows merge into one.  ``schema`` declares the output:
     the key columns followed by the value columns.  Null keys form one group.
+
+    Step one folds each task's rows per key in a table of at most
+    ``max_keys`` keys.  Step two hash-partitions the partial results by key,
+    sorts each partition by key (Spark's sort spills to disk as needed) and
+    folds runs of equal keys in one pass, so no step holds more than one key's
+    running value per task in Python.
     """
     out = _schema(schema)
     key_cols, value_cols = list(keys), list(values)
     names = out.fieldNames()
-    n_keys = len(key_cols)
 
     def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[tuple, tuple] = {}
         for frame in frames:
-            key_part = frame[key_cols].itertuples(index=False, name=None) if key_cols else iter(lambda: (), None)
-            for key, vals in zip(key_part, frame[value_cols].itertuples(index=False, name=None)):
-                key = tuple(None if _missing(k) else k for k in key)
+            for key, vals in zip(_keys_of(frame, key_cols), frame[value_cols].itertuples(index=False, name=None)):
                 acc[key] = merge(acc[key], vals) if key in acc else vals
             if len(acc) >= max_keys:
                 yield _rows(acc, names)
@@ -91,18 +94,34 @@ def reduce_by_key(table: DataFrame, keys: Sequence[str], values: Sequence[str],
         if acc:
             yield _rows(acc, names)
 
+    def fold_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, result, done = None, None, []
+        for frame in frames:
+            for key, vals in zip(_keys_of(frame, key_cols), frame[value_cols].itertuples(index=False, name=None)):
+                if result is not None and key == current:
+                    result = merge(result, vals)
+                    continue
+                if result is not None:
+                    done.append(current + tuple(result))
+                current, result = key, vals
+            if len(done) >= max_keys:
+                yield pd.DataFrame.from_records(done, columns=names)
+                done = []
+        if result is not None:
+            done.append(current + tuple(result))
+        if done:
+            yield pd.DataFrame.from_records(done, columns=names)
+
     partial = table.select(*key_cols, *value_cols).mapInPandas(fold, out)
+    grouped = partial.repartition(*key_cols).sortWithinPartitions(*key_cols) if key_cols else partial.coalesce(1)
+    return grouped.mapInPandas(fold_sorted, out)
 
-    def final(frame: pd.DataFrame) -> pd.DataFrame:
-        result = None
-        for vals in frame[value_cols].itertuples(index=False, name=None):
-            result = vals if result is None else merge(result, vals)
-        key = tuple(frame.iloc[0][c] for c in key_cols) if n_keys else ()
-        return pd.DataFrame([tuple(key) + tuple(result)], columns=names)
 
-    if key_cols:
-        return partial.groupBy(*key_cols).applyInPandas(final, out)
-    return partial.groupBy(F.lit(0).alias("_all")).applyInPandas(final, out)
+def _keys_of(frame: pd.DataFrame, key_cols: list[str]) -> Iterator[tuple]:
+    if not key_cols:
+        return iter(lambda: (), None)
+    return (tuple(None if _missing(k) else k for k in key)
+            for key in frame[key_cols].itertuples(index=False, name=None))
 
 
 def _missing(value: Any) -> bool:

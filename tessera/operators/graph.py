@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,7 @@ class RankGraph(NamedTuple):
 
     edges: DataFrame   # src, salt, dst, w (= 1 / out-degree of src), partitioned by (src, salt)
     hot: DataFrame     # node, pieces: sources split over several salts (at most |E| / hot_out_degree rows)
+    has_hot: bool      # whether any source is split at all
 
 
 def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -> RankGraph:
@@ -82,7 +84,7 @@ def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -
                         F.when(F.col("pieces").isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64("dst"), F.col("pieces"))).cast("int").alias("salt")))
     prepared = weighted.repartition("src", "salt").checkpoint(eager=True)
-    return RankGraph(prepared, hot)
+    return RankGraph(prepared, hot, not hot.isEmpty())
 
 
 def initial_ranks(edges: DataFrame) -> DataFrame:
@@ -92,29 +94,33 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 
 def rank_round(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One PageRank round: ``node, rank`` of every node receiving a contribution."""
-    salted = (ranks.join(F.broadcast(graph.hot), "node", "left")
-              .select(F.col("node").alias("src"), "rank",
-                      F.explode(F.sequence(F.lit(0), F.coalesce(F.col("pieces"), F.lit(1)) - 1)).alias("salt")))
-    contributions = salted.join(graph.edges, ["src", "salt"]).select("dst", (F.col("rank") * F.col("w")).alias("c"))
+    if graph.has_hot:
+        salted = (ranks.join(F.broadcast(graph.hot), "node", "left")
+                  .select(F.col("node").alias("src"), "rank",
+                          F.explode(F.sequence(F.lit(0), F.coalesce(F.col("pieces"), F.lit(1)) - 1)).alias("salt")))
+        joined = salted.join(graph.edges, ["src", "salt"])
+    else:
+        joined = ranks.select(F.col("node").alias("src"), "rank").join(graph.edges, "src")
+    contributions = joined.select("dst", (F.col("rank") * F.col("w")).alias("c"))
     received = contributions.groupBy("dst").agg(F.sum("c").alias("received"))
     return received.select(F.col("dst").alias("node"),
                            (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
 
 
-def pagerank(edges: DataFrame, rounds: int, damping: float = 0.85, checkpoint_every: int = 1,
+def pagerank(edges: DataFrame, rounds: int, damping: float = 0.85, checkpoint_every: int = 3,
              hot_out_degree: int = HOT_OUT_DEGREE) -> DataFrame:
     """Ranks after ``rounds`` rounds (0 rounds: the starting ranks).
 
     Ranks are checkpointed to the session's checkpoint folder every
-    ``checkpoint_every`` rounds, which cuts the lineage (the plan would
-    otherwise grow with every round) and lets a lost executor be recovered
-    from the last checkpoint instead of from round one.
+    ``checkpoint_every`` rounds (and after the last), which cuts the lineage
+    (the plan would otherwise grow with every round) and lets a lost executor
+    be recovered from the last checkpoint instead of from round one.
     """
     graph = prepare_rank_graph(edges, hot_out_degree)
     ranks = initial_ranks(graph.edges)
     for i in range(1, rounds + 1):
         ranks = rank_round(graph, ranks, damping)
-        if checkpoint_every and i % checkpoint_every == 0:
+        if checkpoint_every and (i % checkpoint_every == 0 or i == rounds):
             ranks = ranks.checkpoint(eager=True)
     return ranks
 
@@ -125,24 +131,32 @@ class StableRanks(NamedTuple):
 
 
 def pagerank_until_stable(edges: DataFrame, tolerance: float = 1e-6, max_rounds: int = 50,
-                          damping: float = 0.85, hot_out_degree: int = HOT_OUT_DEGREE) -> StableRanks:
+                          damping: float = 0.85, hot_out_degree: int = HOT_OUT_DEGREE,
+                          checkpoint_every: int = 5) -> StableRanks:
     """Rounds until no rank moves by more than ``tolerance`` and the ranked set is unchanged.
 
-    Each round's ranks are checkpointed and compared with the previous ones by
-    one aggregate (a full outer join on node), so only two numbers per round
-    reach the driver.
+    Each round's ranks are kept (memory, then disk) and compared with the
+    previous ones by one aggregate over a full outer join on node, so only two
+    numbers per round reach the driver and the comparison job also computes
+    the round.  Every ``checkpoint_every`` rounds, and at the end, the ranks
+    are checkpointed to the shared folder, which cuts the lineage and bounds
+    the recomputation after a lost executor.
     """
     graph = prepare_rank_graph(edges, hot_out_degree)
     ranks = initial_ranks(graph.edges).checkpoint(eager=True)
     done = 0
     for i in range(1, max_rounds + 1):
-        new = rank_round(graph, ranks, damping).checkpoint(eager=True)
+        new = rank_round(graph, ranks, damping)
+        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         done = i
         compared = ranks.alias("a").join(new.alias("b"), "node", "full_outer")
         stats = compared.agg(
             F.count_if(F.col("a.rank").isNull() | F.col("b.rank").isNull()).alias("moved_set"),
             F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("max_change")).first()
+        ranks.unpersist()
         ranks = new
         if stats["moved_set"] == 0 and (stats["max_change"] is None or stats["max_change"] <= tolerance):
             break
-    return StableRanks(ranks, done)
+    final = ranks.checkpoint(eager=True)
+    ranks.unpersist()
+    return StableRanks(final, done)
