@@ -7,7 +7,7 @@ inside each task, so the hot key costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import matches_log_pattern, parse_access_log, request_time, utc_day
@@ -115,3 +115,39 @@ def approx_bytes_quantiles(lines: DataFrame, line_col: str = "value", accuracy:
     q = F.percentile_approx("bytes", [0.5, 0.95, 0.99], accuracy)
     return (parsed.groupBy("status").agg(q.alias("q"))
             .select("status", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")))
+
+
+def client_sessions(lines: DataFrame, gap_minutes: int = 30, line_col: str = "value") -> DataFrame:
+    """Per client address, sessions of requests whose request times are at most ``gap_minutes`` apart.
+
+    Requests are first reduced to one row per (address, minute) with their
+    count and first and last time: a gap longer than a minute cannot fall
+    inside a minute, so sessions cut on these rows are exact.  A client that
+    writes a large share of all lines thus reaches the per-client window as at
+    most one row per minute of the log's time span.
+    """
+    timed = (matched_lines(lines, line_col).select("ip", request_time("time").alias("ts"))
+             .where(F.col("ts").isNotNull()))
+    minute = F.floor(F.unix_micros("ts") / F.lit(60_000_000))
+    per_minute = timed.groupBy("ip", minute.alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    by_client = Window.partitionBy("ip").orderBy("m")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_client))
+    starts = per_minute.withColumn(
+        "_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0))
+    numbered = starts.withColumn("session", F.sum("_new").over(by_client.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("ip", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"))
+            .select("ip", F.col("session").cast("int").alias("session"), "session_start", "session_end", "requests"))
+
+
+# Host of an absolute URL: the part after the scheme up to the first '/', ':', '?' or '#'.
+URL_HOST_PATTERN = "^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def referer_hosts(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Requests and bytes per referring host (lower-cased) over matched lines with an absolute referer URL."""
+    parsed = matched_lines(lines, line_col)
+    host = F.lower(F.regexp_extract("referer", URL_HOST_PATTERN, 1))
+    return (parsed.select(host.alias("host"), _bytes_or_zero().alias("bytes")).where(F.col("host") != "")
+            .groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")))

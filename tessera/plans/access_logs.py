@@ -156,3 +156,35 @@ def user_reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_REDUCE_BY_KEY_SQL = ACCESS_LOG_REPORT_SQL
+
+
+def log_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per client address, sessions of requests separated by more than 30 minutes of request time."""
+    return logs.client_sessions(_lines(spark, data_dir), gap_minutes)
+
+
+LOG_SESSIONS_SQL = PARSED_LOGS_SQL + """,
+timed AS (SELECT ip, try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS ts FROM parsed WHERE matched),
+marked AS (SELECT ip, ts, CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+                                 OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800000000
+                            THEN 1 ELSE 0 END AS new_session
+           FROM timed WHERE ts IS NOT NULL),
+numbered AS (SELECT ip, ts, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+             FROM marked)
+SELECT ip, session::INTEGER AS session, make_timestamp(min(epoch_us(ts))) AS session_start,
+       make_timestamp(max(epoch_us(ts))) AS session_end, count(*)::BIGINT AS requests
+FROM numbered GROUP BY ip, session
+"""
+
+
+def log_referer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per referring host name over matched lines."""
+    return logs.referer_hosts(_lines(spark, data_dir))
+
+
+LOG_REFERER_DOMAINS_SQL = PARSED_LOGS_SQL + """
+SELECT host, count(*)::BIGINT AS n, sum(coalesce(bytes, 0))::BIGINT AS bytes
+FROM (SELECT lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1)) AS host, bytes
+      FROM parsed WHERE matched)
+WHERE host <> '' GROUP BY host
+"""

@@ -273,7 +273,7 @@ FROM stream_records WHERE topic IN ('alerts', 'chatter', 'lines') GROUP BY ALL
 def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access-log report kept up to date over log lines read as a stream."""
     paths = stream_paths(spark, "log-stream-running-stats")
-    records = report_records(table_stream(spark, data_dir, "access_logs").select("value"))
+    records = report_records(table_stream(spark, data_dir, "access_logs", spread=True).select("value"))
     stats = records.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
     run_update_log(stats, paths)
     updates = read_batches(spark, paths.output, "ip string, user string, request string, n bigint, bytes bigint")
@@ -283,7 +283,7 @@ def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC hour of request time and status over log lines read as a stream, late lines included."""
     paths = stream_paths(spark, "log-stream-hourly-status")
-    parsed = matched_lines(table_stream(spark, data_dir, "access_logs").select("value"))
+    parsed = matched_lines(table_stream(spark, data_dir, "access_logs", spread=True).select("value"))
     timed = parsed.select(request_time("time").alias("ts"), "status").where(F.col("ts").isNotNull())
     hourly = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("hour_start"), "status", "n"))

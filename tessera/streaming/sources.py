@@ -27,8 +27,14 @@ from tessera.functions.text import utf8_text
 from tessera.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` of a data folder as a stream (schema taken from the table)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 spread: bool = False) -> DataFrame:
+    """The Parquet table ``name`` of a data folder as a stream (schema taken from the table).
+
+    With ``spread``, a table whose files give fewer read splits than the
+    cluster has cores is spread round-robin after the read, so heavy per-row
+    work is not left to one task; tables with enough splits are not shuffled.
+    """
     path = table_path(data_dir, name)
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema)
@@ -37,8 +43,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
         # A single-file table: stream its folder, keeping only that file.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    else:
+        stream = reader.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and batch.rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
 
 
 def parse_topics(topics: str | Sequence[str]) -> list[str]:

@@ -15,6 +15,9 @@ from conftest import assert_same_rows, rows_of, sql_rows
     (al.client_error_share, al.CLIENT_ERROR_SHARE_SQL),
     (al.log_repeated_lines, al.LOG_REPEATED_LINES_SQL),
     (al.log_unmatched_lines, al.LOG_UNMATCHED_LINES_SQL),
+    (al.log_sessions, al.LOG_SESSIONS_SQL),
+    (al.log_referer_domains, al.LOG_REFERER_DOMAINS_SQL),
+    (al.user_reduce_by_key, al.USER_REDUCE_BY_KEY_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_log_jobs_match_sql(spark, request, job, sql, which):
@@ -77,3 +80,12 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
             hi = n - vs[::-1].index(est)
             exact_rank = q * n
             assert lo - 0.01 * n - 1 <= exact_rank <= hi + 0.01 * n + 1
+
+
+def test_sessions_cut_at_gaps(spark):
+    # Made-up lines of one client: requests at 10:00, 10:20, 10:55 and 11:10 make two sessions.
+    times = ["10:00:00", "10:20:00", "10:55:00", "11:10:00"]
+    lines = spark.createDataFrame(
+        [(f'10.9.9.9 - - [01/Oct/2026:{t} +0000] "GET / HTTP/1.1" 200 1 "r" "a"',) for t in times], "value string")
+    got = sorted((r.session, r.requests) for r in logs.client_sessions(lines).collect())
+    assert got == [(1, 2), (2, 2)]
