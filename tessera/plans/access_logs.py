@@ -165,14 +165,15 @@ def log_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> D
 
 LOG_SESSIONS_SQL = PARSED_LOGS_SQL + """,
 timed AS (SELECT ip, try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS ts FROM parsed WHERE matched),
-marked AS (SELECT ip, ts, CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
-                                 OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800000000
-                            THEN 1 ELSE 0 END AS new_session
-           FROM timed WHERE ts IS NOT NULL),
-numbered AS (SELECT ip, ts, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+per_ts AS (SELECT ip, ts, count(*) AS c FROM timed WHERE ts IS NOT NULL GROUP BY ip, ts),
+marked AS (SELECT ip, ts, c, CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+                                    OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800000000
+                               THEN 1 ELSE 0 END AS new_session
+           FROM per_ts),
+numbered AS (SELECT ip, ts, c, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
              FROM marked)
 SELECT ip, session::INTEGER AS session, make_timestamp(min(epoch_us(ts))) AS session_start,
-       make_timestamp(max(epoch_us(ts))) AS session_end, count(*)::BIGINT AS requests
+       make_timestamp(max(epoch_us(ts))) AS session_end, sum(c)::BIGINT AS requests
 FROM numbered GROUP BY ip, session
 """
 
