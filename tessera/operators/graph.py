@@ -8,7 +8,7 @@ PageRank (unnormalized, fixed rounds): nodes with out-links start at 1.0;
 each round every ranked node sends ``rank / out_degree`` to each distinct
 target and every node that receives something gets ``0.15 + 0.85 * received``;
 nodes that receive nothing drop out.  The edge table is prepared once
-(deduplicated, weighted, partitioned by source and checkpointed), so a round
+(deduplicated, weighted, partitioned by source and kept), so a round
 shuffles only node-sized data: the ranks to the edges, and the contributions
 to their targets.  Sources with more than ``hot_out_degree`` edges are split
 into salted pieces of at most about that many edges, each joined with its own
@@ -70,21 +70,29 @@ class RankGraph(NamedTuple):
 
 
 def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -> RankGraph:
-    """Weight distinct edges by 1 / out-degree and salt the edges of hub sources; checkpointed."""
+    """Weight distinct edges by 1 / out-degree and salt the edges of hub sources; kept partitioned."""
     checkpoint_root(edges.sparkSession)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     pieces = F.ceil(F.col("out_degree") / F.lit(hot_out_degree)).cast("int")
     hot = out_deg.where(F.col("out_degree") > hot_out_degree).select(F.col("src").alias("node"),
                                                                       pieces.alias("pieces"))
     hot = hot.checkpoint(eager=True)
+    has_hot = not hot.isEmpty()
     # Every hot source has more than hot_out_degree edges, so this list is bounded by |E| / hot_out_degree.
     weighted = (edges.join(out_deg, "src")
                 .join(F.broadcast(hot), F.col("src") == F.col("node"), "left")
                 .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"),
                         F.when(F.col("pieces").isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64("dst"), F.col("pieces"))).cast("int").alias("salt")))
-    prepared = weighted.repartition("src", "salt").checkpoint(eager=True)
-    return RankGraph(prepared, hot, not hot.isEmpty())
+    # Partitioned by exactly the key the rounds join on, with a fixed partition count, and kept
+    # (memory, then disk) so the partitioning is known to every round: the edges stay where they
+    # are and each round moves only the node-sized rank table.  A lost block is rebuilt from the
+    # short, non-iterative lineage of the edge list.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["src", "salt"] if has_hot else ["src"]
+    prepared = weighted.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared.count()
+    return RankGraph(prepared, hot, has_hot)
 
 
 def initial_ranks(edges: DataFrame) -> DataFrame:
