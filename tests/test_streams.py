@@ -1,4 +1,4 @@
-"""Streaming jobs against a brute-force Python reference computed from the same Parquet files."""
+"""Streaming jobs against brute-force Python computations over the same Parquet files."""
 
 from collections import Counter
 
