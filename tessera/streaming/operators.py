@@ -85,27 +85,30 @@ def running_sum(table: DataFrame, order_col: str, value_col: str, out_col: str,
 
 # ------------------------------------------------------------------ seeded state
 
-TOTALS_OUTPUT = "word string, total bigint"
+TOTALS_RANGES = "word string, first bigint, last bigint"
 TOTALS_STATE = "total bigint"
 
 
 def _advance_totals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit seed+1 ... seed+k for the k new occurrences of a word and keep the new total."""
+    """For the k new occurrences of a word, emit the range (seed+1, seed+k) and keep the new total.
+
+    Only the number of rows is needed, so the function emits one row per word
+    and micro-batch; the per-occurrence rows are generated in the JVM.
+    """
     word = key[0]
-    total = None
-    if state.exists:
-        total = int(state.get[0])
+    total = int(state.get[0]) if state.exists else None
+    n = 0
     for frame in frames:
         if frame.empty:
             continue
         if total is None:
             seed = frame["seed"].iloc[0]
             total = 0 if pd.isna(seed) else int(seed)
-        n = len(frame)
-        yield pd.DataFrame({"word": [word] * n, "total": range(total + 1, total + n + 1)})
-        total += n
-    if total is not None:
-        state.update((total,))
+        n += len(frame)
+    if total is None or n == 0:
+        return
+    state.update((total + n,))
+    yield pd.DataFrame({"word": [word], "first": [total + 1], "last": [total + n]})
 
 
 def seeded_running_totals(words: DataFrame, seeds: DataFrame, seed_key: str = "word",
@@ -118,6 +121,7 @@ def seeded_running_totals(words: DataFrame, seeds: DataFrame, seed_key: str = "w
     """
     seed_list = seeds.select(F.col(seed_key).alias("word"), F.col(seed_value).cast("bigint").alias("seed"))
     seeded = words.join(F.broadcast(seed_list), "word", "left")
-    return seeded.groupBy("word").applyInPandasWithState(
-        _advance_totals, outputStructType=TOTALS_OUTPUT, stateStructType=TOTALS_STATE,
+    ranges = seeded.groupBy("word").applyInPandasWithState(
+        _advance_totals, outputStructType=TOTALS_RANGES, stateStructType=TOTALS_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    return ranges.select("word", F.explode(F.sequence("first", "last")).alias("total"))
