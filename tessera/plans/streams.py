@@ -46,7 +46,7 @@ def _words(spark: SparkSession, data_dir: str, topics: str | None = None) -> Dat
 def _tick_word_count(spark: SparkSession, words: DataFrame, seconds: int, job: str) -> DataFrame:
     paths = stream_paths(spark, job)
     run_per_batch(words, lambda batch: ops.tick_word_counts(batch, seconds), paths)
-    return ops.merge_tick_counts(read_batches(spark, paths.output, TICK_COUNTS))
+    return ops.merge_tick_counts(read_batches(spark, paths.output, TICK_COUNTS, paths.checkpoint))
 
 
 def tick_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def tick_mod_count(spark: SparkSession, data_dir: str) -> DataFrame:
         return keyed.groupBy("batch_start", "key").agg(F.count(F.lit(1)).alias("n"))
 
     run_per_batch(records, per_batch, paths)
-    return ops.merge_tick_counts(read_batches(spark, paths.output, "batch_start timestamp, key int, n bigint"),
+    return ops.merge_tick_counts(read_batches(spark, paths.output, "batch_start timestamp, key int, n bigint", paths.checkpoint),
                                  keys=("batch_start", "key"))
 
 
@@ -101,7 +101,7 @@ def tick_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("batch_start").agg(F.count(F.lit(1)).alias("n")))
 
     run_per_batch(records, per_batch, paths)
-    counts = ops.merge_tick_counts(read_batches(spark, paths.output, "batch_start timestamp, n bigint"),
+    counts = ops.merge_tick_counts(read_batches(spark, paths.output, "batch_start timestamp, n bigint", paths.checkpoint),
                                    keys=("batch_start",))
     return counts.select("batch_start", "n", F.format_string("Received %d flume events", "n").alias("message"))
 
@@ -125,7 +125,7 @@ def tick_sql_word_count(spark: SparkSession, data_dir: str, sql: str = TICK_WORD
         return batch.sparkSession.sql(sql)
 
     run_per_batch(words, per_batch, paths)
-    partials = read_batches(spark, paths.output, "batch_start timestamp, word string, total bigint")
+    partials = read_batches(spark, paths.output, "batch_start timestamp, word string, total bigint", paths.checkpoint)
     return ops.merge_tick_counts(partials, measure="total")
 
 
@@ -148,7 +148,7 @@ def blocked_tick_word_count(spark: SparkSession, data_dir: str, paths=None, over
         return ops.tick_word_counts(batch, 1).join(blocked, "word", "left_anti")
 
     run_per_batch(_words(spark, data_dir), per_batch, paths, overwrite=overwrite)
-    return ops.merge_tick_counts(read_batches(spark, paths.output, TICK_COUNTS))
+    return ops.merge_tick_counts(read_batches(spark, paths.output, TICK_COUNTS, paths.checkpoint))
 
 
 def dropped_word_totals(spark: SparkSession, data_dir: str, paths=None, overwrite: bool = False) -> DataFrame:
@@ -167,7 +167,7 @@ def dropped_word_totals(spark: SparkSession, data_dir: str, paths=None, overwrit
                                                  F.count_if("blocked").alias("dropped"))
 
     run_per_batch(_words(spark, data_dir), per_batch, paths, overwrite=overwrite)
-    partials = read_batches(spark, paths.output, "batch_start timestamp, words bigint, dropped bigint")
+    partials = read_batches(spark, paths.output, "batch_start timestamp, words bigint, dropped bigint", paths.checkpoint)
     per_tick = (partials.groupBy("batch_start").agg(F.sum("words").alias("words"), F.sum("dropped").alias("dropped"))
                 .where(F.col("words") > 0).select("batch_start", "dropped"))
     return ops.running_sum(per_tick, "batch_start", "dropped", "dropped_total",
@@ -217,7 +217,7 @@ def _window_word_count(spark: SparkSession, data_dir: str, size_s: int, slide_s:
     paths = stream_paths(spark, job)
     counts = ops.windowed_word_counts(_words(spark, data_dir), size_s, slide_s)
     run_update_log(counts, paths)
-    updates = read_batches(spark, paths.output, "window_start timestamp, window_end timestamp, word string, n bigint")
+    updates = read_batches(spark, paths.output, "window_start timestamp, window_end timestamp, word string, n bigint", paths.checkpoint)
     latest = latest_per_key(updates, ["window_start", "word"])
     return latest.select("window_start", "window_end", "word", "n").orderBy("window_start", "word")
 
@@ -259,7 +259,7 @@ def stream_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         return batch.groupBy(F.pmod("offset", F.lit(10)).cast("int").alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
     run_per_batch(stream, per_batch, paths)
-    batches = read_batches(spark, paths.output, "key int, n bigint")
+    batches = read_batches(spark, paths.output, "key int, n bigint", paths.checkpoint)
     return batches.select(F.col("batch_id").cast("bigint"), "key", "n")
 
 
@@ -276,7 +276,7 @@ def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     records = report_records(table_stream(spark, data_dir, "access_logs", spread=True).select("value"))
     stats = records.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
     run_update_log(stats, paths)
-    updates = read_batches(spark, paths.output, "ip string, user string, request string, n bigint, bytes bigint")
+    updates = read_batches(spark, paths.output, "ip string, user string, request string, n bigint, bytes bigint", paths.checkpoint)
     return latest_per_key(updates, ["ip", "user", "request"])
 
 
@@ -288,7 +288,7 @@ def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("hour_start"), "status", "n"))
     run_update_log(hourly, paths)
-    updates = read_batches(spark, paths.output, "hour_start timestamp, status int, n bigint")
+    updates = read_batches(spark, paths.output, "hour_start timestamp, status int, n bigint", paths.checkpoint)
     return latest_per_key(updates, ["hour_start", "status"])
 
 

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tessera.session import run_folder
 from tessera.sources.files import path_exists
@@ -131,15 +131,42 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 6
     query.stop()
 
 
-def read_batches(spark: SparkSession, output: str, schema: StructType | str | None = None) -> DataFrame:
-    """All per-batch results under ``output`` with their ``batch_id`` (empty when there are none)."""
+def last_committed_batch(checkpoint: str) -> int | None:
+    """Highest batch id recorded in the commit log of a query's checkpoint (None before the first)."""
+    import os
+
+    import pyarrow.fs as pafs
+
+    fs, root = pafs.FileSystem.from_uri(checkpoint if "://" in checkpoint else "file://" + os.path.abspath(checkpoint))
+    commits = f"{root.rstrip('/')}/commits"
+    if fs.get_file_info(commits).type != pafs.FileType.Directory:
+        return None
+    ids = [int(f.base_name) for f in fs.get_file_info(pafs.FileSelector(commits)) if f.base_name.isdigit()]
+    return max(ids) if ids else None
+
+
+def read_batches(spark: SparkSession, output: str, schema: StructType | str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
+    """Per-batch results under ``output`` with their ``batch_id`` (empty when there are none).
+
+    With ``checkpoint``, only batches up to the last one committed by that
+    query are read, so folders left by an earlier run that was overwritten
+    (fresh start with ``overwrite``) are ignored rather than deleted.
+    """
+    empty = None
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+        empty = declared.add("batch_id", LongType())
+    last = last_committed_batch(checkpoint) if checkpoint else None
+    if checkpoint and last is None:
+        return spark.createDataFrame([], empty) if empty is not None else spark.read.parquet(output).limit(0)
     try:
-        return spark.read.parquet(output)
+        batches = spark.read.parquet(output)
     except AnalysisException:
-        if schema is None:
+        if empty is None:
             raise
-        empty = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return spark.createDataFrame([], empty.add("batch_id", "bigint"))
+        return spark.createDataFrame([], empty)
+    return batches.where(F.col("batch_id") <= last) if last is not None else batches
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], version: str = "batch_id") -> DataFrame:

@@ -89,6 +89,11 @@ def test_blocked_tick_word_count_and_restart(spark, odd_dir):
     fresh = paths._replace(checkpoint=paths.checkpoint + "-new")
     with pytest.raises(FileExistsError):
         streams.blocked_tick_word_count(spark, odd_dir, paths=fresh)
+    # A made-up folder of a later batch from an earlier run must be ignored after a fresh start with overwrite.
+    spark.createDataFrame([(0, "stale", 99)], "batch_start bigint, word string, n bigint").selectExpr(
+        "timestamp_micros(batch_start) AS batch_start", "word", "n").write.parquet(f"{paths.output}/batch_id=7")
+    redone = rows_of(_with_micros(streams.blocked_tick_word_count(spark, odd_dir, paths=fresh, overwrite=True)))
+    assert redone == first
 
 
 def test_dropped_word_totals(spark, odd_dir):
