@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.records import whitespace_fields
+from tessera.operators.relational import maybe_broadcast
 from tessera.session import checkpoint_root
 
 # Out-degree above which a source's edges are spread over several join tasks.
@@ -65,7 +66,7 @@ class RankGraph(NamedTuple):
     """Edges prepared for PageRank rounds."""
 
     edges: DataFrame   # src, salt, dst, w (= 1 / out-degree of src), partitioned by (src, salt)
-    hot: DataFrame     # node, pieces: sources split over several salts (at most |E| / hot_out_degree rows)
+    hot: DataFrame     # node, pieces: sources split over several salts (broadcast hint when checked small)
     has_hot: bool      # whether any source is split at all
 
 
@@ -76,11 +77,12 @@ def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -
     pieces = F.ceil(F.col("out_degree") / F.lit(hot_out_degree)).cast("int")
     hot = out_deg.where(F.col("out_degree") > hot_out_degree).select(F.col("src").alias("node"),
                                                                       pieces.alias("pieces"))
-    hot = hot.checkpoint(eager=True)
+    # Every hot source has more than hot_out_degree edges, so the list holds at most
+    # |E| / hot_out_degree rows; it is still broadcast only after its size is checked.
+    hot = maybe_broadcast(hot.checkpoint(eager=True))
     has_hot = not hot.isEmpty()
-    # Every hot source has more than hot_out_degree edges, so this list is bounded by |E| / hot_out_degree.
     weighted = (edges.join(out_deg, "src")
-                .join(F.broadcast(hot), F.col("src") == F.col("node"), "left")
+                .join(hot, F.col("src") == F.col("node"), "left")
                 .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"),
                         F.when(F.col("pieces").isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64("dst"), F.col("pieces"))).cast("int").alias("salt")))
@@ -103,7 +105,7 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 def rank_round(graph: RankGraph, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
     """One PageRank round: ``node, rank`` of every node receiving a contribution."""
     if graph.has_hot:
-        salted = (ranks.join(F.broadcast(graph.hot), "node", "left")
+        salted = (ranks.join(graph.hot, "node", "left")
                   .select(F.col("node").alias("src"), "rank",
                           F.explode(F.sequence(F.lit(0), F.coalesce(F.col("pieces"), F.lit(1)) - 1)).alias("salt")))
         joined = salted.join(graph.edges, ["src", "salt"])

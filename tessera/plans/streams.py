@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.logs import request_time
 from tessera.operators.logs import matched_lines, report_records
+from tessera.operators.relational import maybe_broadcast
 from tessera.plans.access_logs import PARSED_LOGS_SQL
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import operators as ops
@@ -130,8 +131,8 @@ def tick_sql_word_count(spark: SparkSession, data_dir: str, sql: str = TICK_WORD
 
 
 def _blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A fixed list of a dozen words: broadcast to every task.
-    return F.broadcast(read_table(spark, data_dir, "blocked_words").select("word").distinct())
+    # A short fixed list: broadcast to every task once its size is checked.
+    return maybe_broadcast(read_table(spark, data_dir, "blocked_words").select("word").distinct())
 
 
 def blocked_tick_word_count(spark: SparkSession, data_dir: str, paths=None, overwrite: bool = False) -> DataFrame:

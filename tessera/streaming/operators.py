@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import space_words, utf8_text
+from tessera.operators.relational import maybe_broadcast
 
 
 def tick_start(ts: Column | str, seconds: int) -> Column:
@@ -115,12 +116,13 @@ def seeded_running_totals(words: DataFrame, seeds: DataFrame, seed_key: str = "w
                           seed_value: str = "total") -> DataFrame:
     """One output row per word occurrence: the word's running total, starting from its seed (else 0).
 
-    The seed list is joined onto the stream (broadcast: it is a fixed list),
-    and a keyed state per word carries the total across micro-batches and
-    restarts; state never expires.
+    The seed list is joined onto the stream (broadcast when its size is
+    checked to be small, otherwise a shuffle join), and a keyed state per
+    word carries the total across micro-batches and restarts; state never
+    expires.
     """
     seed_list = seeds.select(F.col(seed_key).alias("word"), F.col(seed_value).cast("bigint").alias("seed"))
-    seeded = words.join(F.broadcast(seed_list), "word", "left")
+    seeded = words.join(maybe_broadcast(seed_list), "word", "left")
     ranges = seeded.groupBy("word").applyInPandasWithState(
         _advance_totals, outputStructType=TOTALS_RANGES, stateStructType=TOTALS_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
