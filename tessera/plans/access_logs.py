@@ -85,7 +85,7 @@ parsed AS (
     CASE WHEN matched THEN g.user END AS "user", CASE WHEN matched THEN g.time END AS time,
     CASE WHEN matched THEN g.request END AS request,
     CASE WHEN matched THEN TRY_CAST(g.status AS INTEGER) END AS status,
-    CASE WHEN matched AND regexp_full_match(g.bytes, '[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
+    CASE WHEN matched AND regexp_full_match(g.bytes, '-?[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
     CASE WHEN matched THEN g.referer END AS referer, CASE WHEN matched THEN g.agent END AS agent,
     CASE WHEN matched THEN DATE '1970-01-01' + CAST(floor(epoch(try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z')) / 86400) AS INTEGER) END AS day
   FROM raw)

@@ -89,3 +89,13 @@ def test_sessions_cut_at_gaps(spark):
         [(f'10.9.9.9 - - [01/Oct/2026:{t} +0000] "GET / HTTP/1.1" 200 1 "r" "a"',) for t in times], "value string")
     got = sorted((r.session, r.requests) for r in logs.client_sessions(lines).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_signed_and_malformed_byte_fields(spark):
+    # Made-up lines whose byte fields are signed, dashed or doubled dashes.
+    fields = ["-5", "-", "5-", "--5", "007"]
+    lines = spark.createDataFrame(
+        [(f'10.0.0.1 - u [01/Oct/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 {b} "r" "a"',) for b in fields], "value string")
+    from tessera.functions.logs import parse_access_log
+    got = [r.bytes for r in parse_access_log(lines).collect()]
+    assert got == [-5, None, None, None, 7]
