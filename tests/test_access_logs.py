@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import access_logs as al
 from tessera.operators import logs

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.text import space_words, whitespace_tokens
 from tessera.plans import text_files as tf
