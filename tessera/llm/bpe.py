@@ -41,7 +41,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces at which the split pattern always cuts: a word with the space before it, or white space.
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -20,18 +20,22 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.batches import text_slices
-from tessera.llm.bpe import TextEncoder
+from tessera.llm.bpe import SPLIT_PATTERN, WHITE, TextEncoder
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
+SPACES = re.compile(f"[{WHITE}]")
 WORLD_PIECES = 4000
 ISLANDS = 3
 EPOCHS = 2
@@ -136,25 +140,63 @@ def evolve(lengths: list[int], capacity: int, seed: int, guests: list[list[int]]
     return max(people, key=Packing.fitness)
 
 
+def vocabulary_ranks(tokenizer_path: str) -> dict[bytes, int]:
+    """Token bytes and ids of a byte-level BPE vocabulary whose ids are in the order of its merges.
+
+    Its names write each byte as one character: printable Latin-1 characters stand
+    for themselves, the other bytes for the characters from 256 on, in order.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    byte_of = {chr(byte): byte for byte in shown} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
+    return {bytes(map(byte_of.__getitem__, name)): number
+            for name, number in tokenizer.get_vocab(with_added_tokens=False).items()
+            if number not in tokenizer.get_added_tokens_decoder()}
+
+
+class JoinedWords:
+    """Encodes a list of words as one text and cuts its ids again at the words' ends.
+
+    The split pattern always cuts before a space and on both sides of a line end
+    that stands between two other characters, so a word without a space before
+    it gets a line end there.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        found = {word: self._ids(word).tobytes() for word in words if SPACES.match(word[-1])}
+        others = [word for word in words if word not in found]
+        for k in range(0, len(others), 20_000):
+            some = others[k:k + 20_000]
+            parts = [word if word[0] == " " else "\n" + word for word in some]
+            ids = self._ids("".join(parts))
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part.encode()) for part in parts])) + 1
+            starts = np.concatenate(([0], ends[:-1])) + np.array([part[0] == "\n" for part in parts], np.int64)
+            data = ids.tobytes()
+            found.update((word, data[4 * a:4 * b]) for word, a, b in zip(some, starts.tolist(), ends.tolist()))
+        return [found[word] for word in words]
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids) of every document; ids are little-endian unsigned 32-bit integers.
 
     ``tokenizer_path`` is a byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = file.read()
+    ranks = vocabulary_ranks(tokenizer_path)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = dict(rows.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
-        encoder = TextEncoder(lambda words: [np.array(x.ids, "<u4").tobytes() for x in
-                                             tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        encoder = TextEncoder(JoinedWords(ranks))
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in text_slices(batches, "text", 4 << 20):
             row, piece, start, length, ids = [], [], [], [], []
