@@ -18,9 +18,10 @@ Groups of any size are handled without comparing all their pairs:
 * documents with equal sets are one class, represented by its smallest id;
 * in each band bucket every class is first compared with the bucket's smallest
   class only, and the confirmed links are joined into components;
-* then classes outside the largest component of their bucket are compared with
-  every class of the bucket that is in another component.  Pairs left out lie
-  within one component already, so no connection between documents is lost.
+* then the candidates of such a smallest class that are not in its component are
+  compared with all its other candidates, block by block, and only the links
+  found are returned.  Pairs left out lie within one component already, so no
+  connection between documents is lost.
 
 Edge cases: a null text, or one without words, has no shingles and is linked
 with nothing.  Repeated rows and repeated ids are returned as they come.  Ids
@@ -43,6 +44,9 @@ from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 
+BLOCK_DOCUMENTS = 1000
+
+
 def bin_sketch(elements: np.ndarray, bins: int) -> np.ndarray:
     """Similarity sketch of a set of distinct 64-bit hashes (not empty); ``bins`` 64-bit coordinates.
 
@@ -118,6 +122,62 @@ def _confirmer(shingle: int, percent: int):
     return run
 
 
+def _block_linker(shingle: int, percent: int):
+    """Links between a block of documents and a block of unlinked ones; one per unlinked document and component."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(block: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        ids, components, apart = (block.column(c).to_numpy() for c in ("id", "component", "apart"))
+        sets = [np.unique(shingle_hashes(hashes.of(text.lower().split()), shingle))
+                for text in block.column("text").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        members, a, b = np.flatnonzero(~apart), [], []
+        elements = np.concatenate([np.zeros(0, np.uint64), *[sets[k] for k in members]])
+        order = np.argsort(elements)
+        elements, owners = elements[order], np.repeat(np.arange(len(members)), sizes[members])[order]
+        for x in np.flatnonzero(apart):
+            start, stop = np.searchsorted(elements, sets[x], "left"), np.searchsorted(elements, sets[x], "right")
+            counts = stop - start
+            places = np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            common = np.bincount(owners[places], minlength=len(members))
+            similar = 100 * common >= percent * (sizes[x] + sizes[members] - common)
+            near = members[similar & (components[members] != components[x])]
+            for k in np.unique(components[near], return_index=True)[1]:
+                a.append(ids[x])
+                b.append(ids[near[k]])
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+
+    return run
+
+
+def _links_of_unlinked(to_hubs: DataFrame, groups: DataFrame, texts: DataFrame, shingle: int,
+                       percent: int) -> DataFrame:
+    """Links (a, b) between candidates of a hub that are in different components so far.
+
+    A hub's candidates are cut into blocks of about ``BLOCK_DOCUMENTS``, and so are
+    those outside the hub's component.  Each pair of blocks is compared in one
+    task, which counts common shingles through an index of the block and returns
+    only links.
+    """
+    members = to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("id"))
+    members = members.unionByName(members.select("hub", F.col("hub").alias("id")).distinct())
+    members = (members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+               .select("hub", "id", F.coalesce("component", "id").alias("component")))
+    main = members.where("id = hub").select("hub", F.col("component").alias("main"))
+    members = members.join(main, "hub").withColumn("apart", F.expr("component != main"))
+    sizes = members.groupBy("hub").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("n_all"),
+        F.ceil(F.count_if("apart") / BLOCK_DOCUMENTS).cast("int").alias("n_apart")).where("n_apart > 0")
+    placed = members.join(sizes, "hub").withColumn("at", F.xxhash64("id"))
+    whole = placed.select("hub", "id", "component", F.lit(False).alias("apart"), F.expr("pmod(at, n_all)").alias("i"),
+                          F.explode(F.expr("sequence(0L, n_apart - 1L)")).alias("j"))
+    unlinked = placed.where("apart").select("hub", "id", "component", "apart", F.explode(
+        F.expr("sequence(0L, n_all - 1L)")).alias("i"), F.expr("pmod(at, n_apart)").alias("j"))
+    return (whole.unionByName(unlinked).join(texts, "id").groupBy("hub", "i", "j")
+            .applyInArrow(_block_linker(shingle, percent), "a long, b long"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     joined = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -156,19 +216,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    to_hubs = buckets.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    (buckets.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+     .write.parquet(f"{folder}/to-hubs"))
+    to_hubs = spark.read.parquet(f"{folder}/to-hubs")
     _confirmed(to_hubs, texts, shingle, percent).write.parquet(f"{folder}/links/step=1")
     first = spark.read.parquet(f"{folder}/links/step=1")
     groups = connected_components(first, "a", "b")
 
-    placed = (buckets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-              .select("bucket", "id", "hub", F.coalesce("component", "id").alias("component")))
-    hub_groups = placed.where("id = hub").select("bucket", F.col("component").alias("main"))
-    apart = (placed.join(hub_groups, "bucket").where("component != main AND id != hub")
-             .select("bucket", F.col("id").alias("x"), F.col("component").alias("x_component")))
-    others = (placed.where("id != hub").join(apart, "bucket").where("component != x_component AND id != x")
-              .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
-    _confirmed(others, texts, shingle, percent).write.parquet(f"{folder}/links/step=2")
+    _links_of_unlinked(to_hubs, groups, texts, shingle, percent).write.parquet(f"{folder}/links/step=2")
 
     links = spark.read.parquet(f"{folder}/links").select("a", "b")
     found = connected_components(links, "a", "b").select(F.col("node").alias("class_id"), "component")
