@@ -26,7 +26,7 @@ ACCESS_LOG_PATTERN = (
 # The nine captured fields, in group order.
 LOG_FIELDS = ("ip", "ident", "user", "time", "request", "status", "bytes", "referer", "agent")
 
-# Format of the bracketed request time, e.g. 18/Jan/2013:17:56:07 +1100.
+# Format of the bracketed request time, e.g. 03/Oct/2026:23:59:01 -0430.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 _NUL = "\u0000"
@@ -35,11 +35,13 @@ _WHOLE_LINE_PATTERN = ACCESS_LOG_PATTERN[:-2] + "(?s:.*)"
 _JOINED_GROUPS = _NUL + _NUL.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = (),
+                     only_matched: bool = False) -> DataFrame:
     """``keep`` columns plus ``matched`` and the nine typed fields (null for unmatched lines).
 
     ``status`` is a 32-bit integer; ``bytes`` a 64-bit integer, null when the
-    field is '-' or otherwise not an integer.
+    field is '-' or otherwise not an integer.  ``only_matched`` leaves out the
+    lines that do not match.
 
     The rewritten line is staged in its own projection: it is read twice
     (prefix test and split), and staging keeps the optimizer from inlining the
@@ -53,6 +55,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str,
     slow = F.when(raw.rlike(ACCESS_LOG_PATTERN),
                   F.array(*[F.regexp_extract(raw, ACCESS_LOG_PATTERN, i) for i in range(1, len(LOG_FIELDS) + 1)]))
     fields = staged.select(*keep, F.when(F.instr(raw, _NUL) > 0, slow).otherwise(fast).alias("_fields"))
+    if only_matched:  # no filter can be pushed below this, so the pattern still runs once per line
+        found = F.when(F.col("_fields").isNotNull(), F.array("_fields")).otherwise(F.array().cast("array<array<string>>"))
+        fields = fields.select(*keep, F.explode(found).alias("_fields"))
     f = F.col("_fields")
     typed = {
         "status": f[5].cast("int"),
@@ -73,7 +78,7 @@ def matches_log_pattern(line: Column | str) -> Column:
 def request_time(time_text: Column | str) -> Column:
     """The bracketed log time as a UTC timestamp; null when it does not parse."""
     c = F.col(time_text) if isinstance(time_text, str) else time_text
-    return F.try_to_timestamp(c, F.lit(LOG_TIME_FORMAT))
+    return F.try_to_timestamp(F.translate(c, "\t\n\x0b\f\r", " " * 5), F.lit(LOG_TIME_FORMAT))
 
 
 def utc_day(ts: Column) -> Column:

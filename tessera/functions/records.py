@@ -8,6 +8,8 @@ quarantine instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from pyspark.sql import functions as F
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 # Plain decimal integer: optional sign, digits, nothing else.
-PLAIN_INTEGER = "^[+-]?[0-9]+$"
+PLAIN_INTEGER = "^[+-]?[0-9]+\\z"
 # Decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL_NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,13 +69,52 @@ def whitespace_fields(text: Column | str) -> Column:
 def json_object(text: Column | str) -> Column:
     """The line parsed as a variant when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` stops after the first value, so a line must also end
-    with the object's closing brace (whitespace aside).
+    The parser stops after the first value and ignores what follows.  So the line
+    is parsed as the first element of an array whose second and last element is
+    the line's own hash, which is found there only if the line is one value.
     """
     c = _col(text)
-    parsed = F.try_parse_json(c)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object & c.rlike("\\}" + WHITESPACE + "*$"), parsed)
+    mark = F.xxhash64(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
+    first = F.variant_get(pair, "$[0]", "variant")
+    is_object = F.schema_of_variant(first).startswith("OBJECT")
+    return F.when(is_object & (F.try_variant_get(pair, "$[1]", "bigint") == mark), first)
+
+
+def variant_schema(text: str) -> str:
+    """Schema of a variant (``OBJECT<name: TYPE, ...>``) as DDL for the JSON reader.
+
+    Objects become structs; members that were always null or of mixed types
+    become strings.  Only type names change, never the members' own names.
+    """
+    at = 0
+
+    def parse() -> str:
+        nonlocal at
+        kind = re.match(r"[A-Z_]+", text[at:])[0]
+        at += len(kind)
+        if kind == "ARRAY":
+            at += 1
+            inner = parse()
+            at += 1
+            return f"ARRAY<{inner}>"
+        if kind == "OBJECT":
+            members, at_end = [], text[at:at + 1] != "<" or text[at:at + 2] == "<>"
+            at += 2 if text[at:at + 2] == "<>" else not at_end
+            while not at_end:
+                name = re.match(r"`(?:[^`]|``)*`|[^:]+", text[at:])[0]
+                at += len(name) + 2
+                members.append(f"{name if name[0] == '`' else f'`{name}`'}: {parse()}")
+                at_end = text[at] == ">"
+                at += 1 if at_end else 2
+            return f"STRUCT<{', '.join(members)}>"
+        if kind == "DECIMAL":
+            size = re.match(r"\([0-9, ]+\)", text[at:])[0]
+            at += len(size)
+            return kind + size
+        return "STRING" if kind in ("VOID", "VARIANT") else kind
+
+    return parse()
 
 
 def json_member_type(obj: Column, member: str) -> Column:

@@ -1,8 +1,8 @@
 """User callbacks applied to whole tables: map, flat-map, filter and reduce-by-key.
 
 These are the slow path, for logic that has no column expression: the user's
-Python function runs inside the tasks over Arrow batches (``mapInPandas``,
-``pandas_udf``), never on the driver.  ``reduce_by_key`` merges in two steps:
+Python function runs inside the tasks over Arrow batches (``mapInArrow``,
+``arrow_udf``), which keep integers beside nulls exact, never on the driver.  ``reduce_by_key`` merges in two steps:
 each task folds its rows per key with a bounded table (flushed when it holds
 ``max_keys`` keys), then one merge per key combines the partial results.  A hot
 key therefore reaches its final merge as at most a few rows per task, not as
@@ -14,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 
@@ -29,14 +30,14 @@ def map_rows(table: DataFrame, fn: Callable[..., Sequence[Any]], schema: StructT
     """One output row per input row: ``fn(*values)`` returns the output row's values in schema order."""
     out = _schema(schema)
     cols = list(columns or table.columns)
-    names = out.fieldNames()
+    arrow = to_arrow_schema(out)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            rows = [tuple(fn(*values)) for values in frame[cols].itertuples(index=False, name=None)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            rows = [tuple(fn(*values)) for values in _values(frame, cols)]
+            yield _batch(rows, arrow)
 
-    return table.select(*cols).mapInPandas(batches, out)
+    return table.select(*cols).mapInArrow(batches, out)
 
 
 def flat_map_rows(table: DataFrame, fn: Callable[..., Iterable[Sequence[Any]]], schema: StructType | str,
@@ -44,23 +45,23 @@ def flat_map_rows(table: DataFrame, fn: Callable[..., Iterable[Sequence[Any]]],
     """Any number of output rows per input row: ``fn(*values)`` yields rows in schema order."""
     out = _schema(schema)
     cols = list(columns or table.columns)
-    names = out.fieldNames()
+    arrow = to_arrow_schema(out)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            rows = [tuple(r) for values in frame[cols].itertuples(index=False, name=None) for r in fn(*values)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            rows = [tuple(r) for values in _values(frame, cols) for r in fn(*values)]
+            yield _batch(rows, arrow)
 
-    return table.select(*cols).mapInPandas(batches, out)
+    return table.select(*cols).mapInArrow(batches, out)
 
 
 def filter_rows(table: DataFrame, predicate: Callable[..., bool], columns: Sequence[str]) -> DataFrame:
     """Rows for which ``predicate(*values of columns)`` is true (a null or false result drops the row)."""
     cols = list(columns)
 
-    @F.pandas_udf(BooleanType())
-    def keep(*series: pd.Series) -> pd.Series:
-        return pd.Series([bool(predicate(*values)) for values in zip(*series)], dtype=bool)
+    @F.arrow_udf(BooleanType())
+    def keep(*arrays: pa.Array) -> pa.Array:
+        return pa.array([bool(predicate(*values)) for values in zip(*(a.to_pylist() for a in arrays))], pa.bool_())
 
     return table.where(keep(*[F.col(c) for c in cols]))
 
@@ -81,23 +82,23 @@ def reduce_by_key(table: DataFrame, keys: Sequence[str], values: Sequence[str],
     """
     out = _schema(schema)
     key_cols, value_cols = list(keys), list(values)
-    names = out.fieldNames()
+    arrow = to_arrow_schema(out)
 
-    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple, tuple] = {}
         for frame in frames:
-            for key, vals in zip(_keys_of(frame, key_cols), frame[value_cols].itertuples(index=False, name=None)):
+            for key, vals in zip(_keys_of(frame, key_cols), _values(frame, value_cols)):
                 acc[key] = merge(acc[key], vals) if key in acc else vals
             if len(acc) >= max_keys:
-                yield _rows(acc, names)
+                yield _batch([k + tuple(v) for k, v in acc.items()], arrow)
                 acc = {}
         if acc:
-            yield _rows(acc, names)
+            yield _batch([k + tuple(v) for k, v in acc.items()], arrow)
 
-    def fold_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_sorted(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, result, done = None, None, []
         for frame in frames:
-            for key, vals in zip(_keys_of(frame, key_cols), frame[value_cols].itertuples(index=False, name=None)):
+            for key, vals in zip(_keys_of(frame, key_cols), _values(frame, value_cols)):
                 if result is not None and key == current:
                     result = merge(result, vals)
                     continue
@@ -105,28 +106,32 @@ def reduce_by_key(table: DataFrame, keys: Sequence[str], values: Sequence[str],
                     done.append(current + tuple(result))
                 current, result = key, vals
             if len(done) >= max_keys:
-                yield pd.DataFrame.from_records(done, columns=names)
+                yield _batch(done, arrow)
                 done = []
         if result is not None:
             done.append(current + tuple(result))
         if done:
-            yield pd.DataFrame.from_records(done, columns=names)
+            yield _batch(done, arrow)
 
-    partial = table.select(*key_cols, *value_cols).mapInPandas(fold, out)
-    grouped = partial.repartition(*key_cols).sortWithinPartitions(*key_cols) if key_cols else partial.coalesce(1)
-    return grouped.mapInPandas(fold_sorted, out)
+    partial = table.select(*key_cols, *value_cols).mapInArrow(fold, out)
+    grouped = partial.repartition(*key_cols).sortWithinPartitions(*key_cols) if key_cols else partial.repartition(1)
+    return grouped.mapInArrow(fold_sorted, out)
 
 
-def _keys_of(frame: pd.DataFrame, key_cols: list[str]) -> Iterator[tuple]:
-    if not key_cols:
-        return iter(lambda: (), None)
-    return (tuple(None if _missing(k) else k for k in key)
-            for key in frame[key_cols].itertuples(index=False, name=None))
+_NAN = float("nan")
 
 
-def _missing(value: Any) -> bool:
-    return value is None or (isinstance(value, float) and value != value)
+def _values(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    if not columns:
+        return iter([()] * batch.num_rows)
+    return zip(*(batch.column(c).to_pylist() for c in columns))
 
 
-def _rows(acc: dict[tuple, tuple], names: Sequence[str]) -> pd.DataFrame:
-    return pd.DataFrame.from_records([k + tuple(v) for k, v in acc.items()], columns=list(names))
+def _keys_of(batch: pa.RecordBatch, key_cols: Sequence[str]) -> Iterator[tuple]:
+    """Key tuples in which all NaN values are the same object, so that they compare equal."""
+    return (tuple(k if k == k else _NAN for k in key) for key in _values(batch, key_cols))
+
+
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.records import whitespace_fields
-from tessera.operators.relational import maybe_broadcast
 from tessera.session import checkpoint_root
 
 # Out-degree above which a source's edges are spread over several join tasks.
@@ -66,7 +65,7 @@ class RankGraph(NamedTuple):
     """Edges prepared for PageRank rounds."""
 
     edges: DataFrame   # src, salt, dst, w (= 1 / out-degree of src), partitioned by (src, salt)
-    hot: DataFrame     # node, pieces: sources split over several salts (broadcast hint when checked small)
+    hot: DataFrame     # node, pieces: sources split over several salts
     has_hot: bool      # whether any source is split at all
 
 
@@ -78,8 +77,8 @@ def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -
     hot = out_deg.where(F.col("out_degree") > hot_out_degree).select(F.col("src").alias("node"),
                                                                       pieces.alias("pieces"))
     # Every hot source has more than hot_out_degree edges, so the list holds at most
-    # |E| / hot_out_degree rows; it is still broadcast only after its size is checked.
-    hot = maybe_broadcast(hot.checkpoint(eager=True))
+    # |E| / hot_out_degree rows.
+    hot = hot.checkpoint(eager=True)
     has_hot = not hot.isEmpty()
     weighted = (edges.join(out_deg, "src")
                 .join(hot, F.col("src") == F.col("node"), "left")
@@ -132,6 +131,8 @@ def pagerank(edges: DataFrame, rounds: int, damping: float = 0.85, checkpoint_ev
         ranks = rank_round(graph, ranks, damping)
         if checkpoint_every and (i % checkpoint_every == 0 or i == rounds):
             ranks = ranks.checkpoint(eager=True)
+    if checkpoint_every:
+        graph.edges.unpersist()
     return ranks
 
 
@@ -169,4 +170,5 @@ def pagerank_until_stable(edges: DataFrame, tolerance: float = 1e-6, max_rounds:
             break
     final = ranks.checkpoint(eager=True)
     ranks.unpersist()
+    graph.edges.unpersist()
     return StableRanks(final, done)

@@ -45,11 +45,10 @@ def access_log_report(lines: DataFrame, line_col: str = "value") -> DataFrame:
 def matched_lines(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed lines that match the log pattern.
 
-    The match test is one ``rlike`` on the raw line, applied before parsing:
-    a filter on the parsed flag would be pushed below the parse with the
-    whole parsing expression substituted into it, running the pattern twice.
+    They are picked while parsing: a filter on the parsed flag would be pushed
+    below the parse with the whole parsing expression substituted into it.
     """
-    return parse_access_log(lines.where(matches_log_pattern(line_col)), line_col, keep)
+    return parse_access_log(lines, line_col, keep, only_matched=True)
 
 
 def unmatched_lines(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ("source",)) -> DataFrame:

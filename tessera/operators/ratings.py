@@ -7,8 +7,6 @@ predicting its mean is ``sum(r^2) - sum(r)^2 / n``, so one grouped aggregate
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -25,22 +23,12 @@ def label_split(table: DataFrame, train_share: float = TRAIN_SHARE, seed: int =
                 part_col: str = "part") -> DataFrame:
     """``table`` plus ``part`` = 'train' (probability ``train_share``) or 'test'.
 
-    One pass assigns every row to exactly one part.  The draw is seeded per
-    input partition, so the same seed over the same files gives the same parts.
+    The part follows from the row's values and the seed alone, so it does not
+    change with the order of the rows or the way files are split, and equal rows
+    fall into the same part.
     """
-    draw = F.rand(seed)
-    return table.withColumn(part_col, F.when(draw < train_share, F.lit("train")).otherwise(F.lit("test")))
-
-
-class Split(NamedTuple):
-    train: DataFrame
-    test: DataFrame
-
-
-def random_split(table: DataFrame, train_share: float = TRAIN_SHARE, seed: int = 42) -> Split:
-    """Disjoint, complete train and test parts of ``table``."""
-    train, test = table.randomSplit([train_share, 1.0 - train_share], seed)
-    return Split(train, test)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in table.columns]), F.lit(1_000_000))
+    return table.withColumn(part_col, F.when(draw < round(train_share * 1_000_000), "train").otherwise("test"))
 
 
 def fit_als(train: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating",

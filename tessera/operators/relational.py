@@ -1,6 +1,6 @@
-"""Relational building blocks: filters, grouping, checked broadcasts, top-n and fractions.
+"""Relational building blocks: filters, top-n and fractions.
 
-Most of these are a single DataFrame call; they exist so that jobs share one
+These are mostly a single DataFrame call; they exist so that jobs share one
 definition of the semantics (null groups, 64-bit counts, tie-breaking).
 """
 
@@ -11,53 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged (shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def anti_join(table: DataFrame, blocked: DataFrame, on: str | Sequence[str],
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``table`` whose key is not in ``blocked``; the list is broadcast when small."""
-    keys = [on] if isinstance(on, str) else list(on)
-    blocked_keys = blocked.select(*keys).distinct()
-    return table.join(maybe_broadcast(blocked_keys, max_broadcast_rows), keys, "left_anti")
-
-
-def semi_join(table: DataFrame, wanted: DataFrame, on: str | Sequence[str],
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``table`` whose key is in ``wanted``; the list is broadcast when small."""
+def anti_join(table: DataFrame, blocked: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``table`` whose key is not in ``blocked``; Spark broadcasts the list if its bytes allow."""
     keys = [on] if isinstance(on, str) else list(on)
-    wanted_keys = wanted.select(*keys).distinct()
-    return table.join(maybe_broadcast(wanted_keys, max_broadcast_rows), keys, "left_semi")
-
-
-def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
-    """Rows per key; null keys form one group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_by_key(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str]) -> DataFrame:
-    """Sums of ``measures`` per key, each as a 64-bit (or double) sum."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
-def group_collect(df: DataFrame, key: str, value: str, values_name: str = "values",
-                  count_name: str = "n") -> DataFrame:
-    """Per key: the sorted distinct values and their number."""
-    return (df.select(key, value).dropDuplicates([key, value])
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(value)).alias(values_name),
-                 F.count(value).alias(count_name)))
+    return table.join(blocked.select(*keys).distinct(), keys, "left_anti")
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.records import (conform_to, delimited_named, delimited_people, json_string_members,
                                        parse_people_json)
-from tessera.functions.records import json_object
+from tessera.functions.records import json_object, variant_schema
 from tessera.operators.callbacks import map_rows
 from tessera.session import run_folder
 from tessera.sources.files import write_parquet
@@ -82,9 +82,9 @@ PEOPLE_AGE_COUNTS_SQL = f"SELECT age, count(*)::BIGINT AS n FROM ({PEOPLE_JSON_S
 
 
 def people_age_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's name with age plus one (64-bit; null stays null)."""
+    """Each person's name with age plus one (64-bit; null stays null, and so does the largest integer's successor)."""
     people = parse_people_json(_json_lines(spark, data_dir)).rows
-    return people.select("name", (F.col("age") + F.lit(1)).alias("age_next"))
+    return people.select("name", F.try_add("age", F.lit(1)).alias("age_next"))
 
 
 PEOPLE_AGE_NEXT_SQL = f"SELECT name, age + 1 AS age_next FROM ({PEOPLE_JSON_SQL})"
@@ -104,17 +104,14 @@ def people_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The schema is inferred by a distributed aggregate (``schema_of_variant_agg``
     merges the shape of every valid object); only that one schema string comes
-    back to the driver.  Lines are then read with it as Spark's JSON reader
-    would, so a member of an unexpected type reads as null.
+    back to the driver.  Lines that hold one object are then read with it as
+    Spark's JSON reader would, so a member of an unexpected type reads as null.
     """
-    lines = _json_lines(spark, data_dir)
-    inferred = lines.select(F.schema_of_variant_agg(json_object("value"))).first()[0]
+    objects = _json_lines(spark, data_dir).select("value", json_object("value").alias("_o")).where("_o IS NOT NULL")
+    inferred = objects.select(F.schema_of_variant_agg("_o")).first()[0]
     if not inferred or not inferred.startswith("OBJECT<"):
-        return lines.select(F.lit(None).cast("string").alias("_corrupt_record"))
-    ddl = "STRUCT<" + inferred[len("OBJECT<"):]
-    ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING")
-    parsed = lines.select(F.from_json("value", ddl).alias("_p"))
-    return parsed.where(F.col("_p").isNotNull()).select("_p.*")
+        return objects.select(F.lit(None).cast("string").alias("_corrupt_record"))
+    return objects.select(F.from_json("value", variant_schema(inferred)).alias("_p")).select("_p.*")
 
 
 def people_colors_export(spark: SparkSession, data_dir: str, path: str | None = None,

@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.logs import request_time
 from tessera.operators.logs import matched_lines, report_records
-from tessera.operators.relational import maybe_broadcast
 from tessera.plans.access_logs import PARSED_LOGS_SQL
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import operators as ops
 from tessera.streaming.sinks import (latest_per_key, read_batches, run_append, run_per_batch, run_snapshot,
-                                     run_update_log, stop_after_batches, stream_paths)
-from tessera.streaming.sources import (decode_records, replay_tables, replayed_stream, table_slices_stream,
+                                     run_update_log, stream_paths)
+from tessera.streaming.sources import (decode_records, replay_tables, table_slices_stream,
                                        topic_stream, table_stream)
 
 # Topics of the topic-subscription jobs, and the order of the replayed topic tables.
@@ -132,7 +131,7 @@ def tick_sql_word_count(spark: SparkSession, data_dir: str, sql: str = TICK_WORD
 
 def _blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     # A short fixed list: broadcast to every task once its size is checked.
-    return maybe_broadcast(read_table(spark, data_dir, "blocked_words").select("word").distinct())
+    return read_table(spark, data_dir, "blocked_words").select("word").distinct()
 
 
 def blocked_tick_word_count(spark: SparkSession, data_dir: str, paths=None, overwrite: bool = False) -> DataFrame:
@@ -184,24 +183,20 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_word_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running word count stopped after its first micro-batch and restarted from its checkpoint.
+    """The running word count stopped twice and restarted from its checkpoint each time.
 
-    The message log is replayed as one table per topic (three micro-batches);
-    the first run is stopped once a batch has completed and the second run
-    resumes from the same checkpoint to the end.
+    The message log is replayed in three parts, dealt by hash over all records.
+    A run ends with each part, and the next one resumes from the same checkpoint.
     """
     paths = stream_paths(spark, "running-word-count-restart")
     queue = paths.output.rsplit("/", 1)[0] + "/queue"
-    records = read_table(spark, data_dir, "stream_records").select("topic", "timestamp", "value")
-    replay_tables(spark, [records.where(F.col("topic") == t) for t in REPLAY_ORDER], queue)
+    records = read_table(spark, data_dir, "stream_records").select("topic", "partition", "offset", "timestamp", "value")
+    part = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3))
 
-    def counts() -> DataFrame:
-        stream = replayed_stream(spark, queue, records.schema)
-        return ops.message_words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    def count(stream: DataFrame) -> None:
+        run_snapshot(ops.message_words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n")), paths)
 
-    first = run_snapshot(counts(), paths, trigger={"processingTime": "0 seconds"}, wait=False)
-    stop_after_batches(first, 1)
-    run_snapshot(counts(), paths)
+    replay_tables([records.where(part == k) for k in range(3)], queue, count)
     return spark.read.parquet(paths.output)
 
 
@@ -254,12 +249,12 @@ def stream_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = stream_paths(spark, "stream-replay-batches")
     queue = paths.output.rsplit("/", 1)[0] + "/queue"
     records = read_table(spark, data_dir, "stream_records").select("topic", "offset")
-    stream = replay_tables(spark, [records.where(F.col("topic") == t) for t in REPLAY_ORDER], queue)
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return batch.groupBy(F.pmod("offset", F.lit(10)).cast("int").alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
-    run_per_batch(stream, per_batch, paths)
+    replay_tables([records.where(F.col("topic") == t) for t in REPLAY_ORDER], queue,
+                  lambda stream: run_per_batch(stream, per_batch, paths))
     batches = read_batches(spark, paths.output, "key int, n bigint", paths.checkpoint)
     return batches.select(F.col("batch_id").cast("bigint"), "key", "n")
 
@@ -274,7 +269,7 @@ FROM stream_records WHERE topic IN ('alerts', 'chatter', 'lines') GROUP BY ALL
 def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access-log report kept up to date over log lines read as a stream."""
     paths = stream_paths(spark, "log-stream-running-stats")
-    records = report_records(table_stream(spark, data_dir, "access_logs", spread=True).select("value"))
+    records = report_records(table_stream(spark, data_dir, "access_logs").select("value"))
     stats = records.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
     run_update_log(stats, paths)
     updates = read_batches(spark, paths.output, "ip string, user string, request string, n bigint, bytes bigint", paths.checkpoint)
@@ -284,7 +279,7 @@ def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC hour of request time and status over log lines read as a stream, late lines included."""
     paths = stream_paths(spark, "log-stream-hourly-status")
-    parsed = matched_lines(table_stream(spark, data_dir, "access_logs", spread=True).select("value"))
+    parsed = matched_lines(table_stream(spark, data_dir, "access_logs").select("value"))
     timed = parsed.select(request_time("time").alias("ts"), "status").where(F.col("ts").isNotNull())
     hourly = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("hour_start"), "status", "n"))

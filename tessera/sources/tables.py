@@ -1,4 +1,4 @@
-"""Batch scans: Parquet, text, JSON, files queried by path, and literal rows.
+"""Batch scans: Parquet, text, JSON, and files queried by path.
 
 All readers are thin on purpose: they hand Spark a path and, where known, a
 schema, so that column pruning and filter pushdown reach the file scan.
@@ -6,7 +6,7 @@ schema, so that column pruning and filter pushdown reach the file scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,12 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def parquet_scan(spark: SparkSession, path: str | Sequence[str], merge_schema: bool = False) -> DataFrame:
-    """Parquet files or folders; ``merge_schema`` unions differing file schemas by name."""
-    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
-    return reader.parquet(*([path] if isinstance(path, str) else list(path)))
-
-
 def text_scan(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line of text files, column ``value``."""
     return spark.read.text(path if isinstance(path, str) else list(path))
@@ -48,27 +42,3 @@ def sql_on_file(spark: SparkSession, fmt: str, path: str, where: str | None = No
     if where:
         query += f" WHERE {where}"
     return spark.sql(query)
-
-
-def table_from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str) -> DataFrame:
-    """A small literal table (lookups, seeds).  Only for data of a fixed, known size."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def integer_range(spark: SparkSession, start: int, end: int, name: str = "value") -> DataFrame:
-    """Integers ``start`` to ``end`` inclusive, generated on the executors."""
-    return spark.range(start, end + 1).withColumnRenamed("id", name)
-
-
-def spread_small_input(table: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``table`` spread round-robin over the cluster's cores when its scan yields fewer partitions.
-
-    A small file stored as one row group is read by one task; heavy per-row
-    work (pattern matching, tokenizing) on it would leave the other cores
-    idle.  Large inputs already have at least as many splits as cores and are
-    returned unchanged, without a shuffle.
-    """
-    target = min_partitions or table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= target:
-        return table
-    return table.repartition(target)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import space_words, utf8_text
-from tessera.operators.relational import maybe_broadcast
 
 
 def tick_start(ts: Column | str, seconds: int) -> Column:
@@ -122,7 +121,7 @@ def seeded_running_totals(words: DataFrame, seeds: DataFrame, seed_key: str = "w
     expires.
     """
     seed_list = seeds.select(F.col(seed_key).alias("word"), F.col(seed_value).cast("bigint").alias("seed"))
-    seeded = words.join(maybe_broadcast(seed_list), "word", "left")
+    seeded = words.join(seed_list, "word", "left")
     ranges = seeded.groupBy("word").applyInPandasWithState(
         _advance_totals, outputStructType=TOTALS_RANGES, stateStructType=TOTALS_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)

@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,8 @@ from tessera.functions.text import utf8_text
 from tessera.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
-                 spread: bool = False) -> DataFrame:
-    """The Parquet table ``name`` of a data folder as a stream (schema taken from the table).
-
-    With ``spread``, a table whose files give fewer read splits than the
-    cluster has cores is spread round-robin after the read, so heavy per-row
-    work is not left to one task; tables with enough splits are not shuffled.
-    """
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` of a data folder as a stream (schema taken from the table)."""
     path = table_path(data_dir, name)
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema)
@@ -43,13 +37,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
         # A single-file table: stream its folder, keeping only that file.
-        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
-    else:
-        stream = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and batch.rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    return reader.parquet(path)
 
 
 def parse_topics(topics: str | Sequence[str]) -> list[str]:
@@ -82,24 +71,16 @@ def decode_records(records: DataFrame) -> DataFrame:
                           utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))
 
 
-def replay_tables(spark: SparkSession, tables: Sequence[DataFrame], folder: str) -> DataFrame:
-    """A stream that delivers ``tables`` one per micro-batch, in order (batch ids 0, 1, ...).
+def replay_tables(tables: Sequence[DataFrame], folder: str, run: Callable[[DataFrame], object]) -> None:
+    """Deliver ``tables`` through a stream, one per micro-batch, in order (batch ids 0, 1, ...).
 
-    Each table is staged, in order, as one Parquet file in its own sub-folder
-    of ``folder``; the file stream takes one file per trigger, oldest first.
-    Meant for replaying prepared tables of moderate size: each table is
-    written by one task.
+    Each table is written in parallel to its own sub-folder of ``folder``.  Then
+    ``run`` gets the stream over all tables so far and has to process what is
+    available; with the same checkpoint each time, that is the new table.
     """
-    if not tables:
-        raise ValueError("nothing to replay")
     for i, table in enumerate(tables):
-        table.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{i:06d}")
-    return replayed_stream(spark, folder, tables[0].schema)
-
-
-def replayed_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The stream over tables already staged by ``replay_tables`` (for a restart on the same queue)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+        table.write.mode("errorifexists").parquet(f"{folder}/{i:06d}")
+        run(table.sparkSession.readStream.schema(table.schema).parquet(f"{folder}/*"))
 
 
 # ------------------------------------------------------------ user-defined source
@@ -114,40 +95,34 @@ class RowGroupPartition(InputPartition):
 
 
 class TableSlicesStreamReader(DataSourceStreamReader):
-    """Offsets count row groups of the table's files in a fixed order; each micro-batch reads new ones."""
+    """Offsets name the last file read, in the order of modification time and name.
 
-    def __init__(self, path: str, schema: StructType, max_row_groups: int | None):
+    A file that is added later comes after all read ones, whatever its name.
+    Only the footers of new files are opened.
+    """
+
+    def __init__(self, path: str, schema: StructType):
         self.path = path
         self.schema = schema
-        self.max_row_groups = max_row_groups
-        self._groups: list[tuple[str, int]] = []
-        self._admitted = 0
-
-    def _list(self) -> list[tuple[str, int]]:
-        import pyarrow.parquet as pq
-
-        fs, files = _parquet_files(self.path)
-        groups = []
-        for f in files:
-            with fs.open_input_file(f) as handle:
-                groups.extend((f, i) for i in range(pq.ParquetFile(handle).metadata.num_row_groups))
-        return groups
 
     def initialOffset(self) -> dict:
-        return {"row_groups": 0}
+        return {"modified": -1, "file": ""}
 
     def latestOffset(self) -> dict:
-        self._groups = self._list()
-        end = len(self._groups)
-        if self.max_row_groups:
-            end = min(end, self._admitted + self.max_row_groups)
-        self._admitted = end
-        return {"row_groups": end}
+        modified, name = max(_parquet_files(self.path)[1])
+        return {"modified": modified, "file": name}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        if not self._groups:
-            self._groups = self._list()
-        return [RowGroupPartition(*self._groups[i]) for i in range(start["row_groups"], end["row_groups"])]
+        import pyarrow.parquet as pq
+
+        fs, files = _parquet_files(self.path)
+        first, last = ((offset["modified"], offset["file"]) for offset in (start, end))
+        found = []
+        for file in sorted(files):
+            if first < file <= last:
+                with fs.open_input_file(file[1]) as handle:
+                    found += [RowGroupPartition(file[1], k) for k in range(pq.ParquetFile(handle).metadata.num_row_groups)]
+        return found
 
     def read(self, partition: RowGroupPartition) -> Iterator:
         import pyarrow.parquet as pq
@@ -157,14 +132,11 @@ class TableSlicesStreamReader(DataSourceStreamReader):
             table = pq.ParquetFile(handle).read_row_group(partition.row_group, columns=self.schema.fieldNames())
         yield from table.to_batches()
 
-    def commit(self, end: dict) -> None:
-        self._admitted = max(self._admitted, end["row_groups"])
-
 
 class TableSlicesDataSource(DataSource):
     """Streaming source ``table_slices``: a Parquet file or folder, read one row group per partition.
 
-    Options: ``path`` (required), ``maxRowGroupsPerTrigger`` (optional).  The
+    Options: ``path`` (required).  The
     schema is the table's own unless one is given to the reader.
     """
 
@@ -176,17 +148,16 @@ class TableSlicesDataSource(DataSource):
         import pyarrow.parquet as pq
 
         fs, files = _parquet_files(self.options["path"])
-        with fs.open_input_file(files[0]) as handle:
+        with fs.open_input_file(min(files)[1]) as handle:
             arrow_schema = pq.read_schema(handle)
         return ", ".join(f"`{f.name}` {_ddl_type(f.type)}" for f in arrow_schema)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        limit = self.options.get("maxRowGroupsPerTrigger")
-        return TableSlicesStreamReader(self.options["path"], schema, int(limit) if limit else None)
+        return TableSlicesStreamReader(self.options["path"], schema)
 
 
 def _parquet_files(path: str, listing: bool = True):
-    """The file system of ``path`` and, when ``listing``, its Parquet files in name order."""
+    """The file system of ``path`` and, when ``listing``, its Parquet files as (modification time, name)."""
     import pyarrow.fs as pafs
 
     fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
@@ -194,10 +165,10 @@ def _parquet_files(path: str, listing: bool = True):
         return fs, []
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
-        return fs, [root]
+        return fs, [(info.mtime_ns, root)]
     found = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    files = sorted(f.path for f in found if f.type == pafs.FileType.File and f.base_name.endswith(".parquet")
-                   and not f.base_name.startswith(("_", ".")))
+    files = [(f.mtime_ns, f.path) for f in found if f.type == pafs.FileType.File and f.base_name.endswith(".parquet")
+                   and not f.base_name.startswith(("_", "."))]
     if not files:
         raise FileNotFoundError(f"no Parquet files under {path}")
     return fs, files
@@ -227,10 +198,7 @@ def _ddl_type(arrow_type) -> str:
     raise TypeError(f"unsupported column type {arrow_type}")
 
 
-def table_slices_stream(spark: SparkSession, path: str, max_row_groups_per_trigger: int | None = None) -> DataFrame:
+def table_slices_stream(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder read as a stream by the user-defined ``table_slices`` source."""
     spark.dataSource.register(TableSlicesDataSource)
-    reader = spark.readStream.format("table_slices").option("path", path)
-    if max_row_groups_per_trigger:
-        reader = reader.option("maxRowGroupsPerTrigger", str(max_row_groups_per_trigger))
-    return reader.load()
+    return spark.readStream.format("table_slices").option("path", path).load()

@@ -6,7 +6,7 @@ import pytest
 from tessera.operators import graph
 from tessera.plans import access_logs, books, key_values, labeled_texts, links, people, ratings, text_files
 
-PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
 
 def _plan(df) -> str:
@@ -54,7 +54,7 @@ def test_no_python_outside_callbacks(spark, sf_small, job):
 
 
 def test_callbacks_run_python_in_tasks(spark, sf_small):
-    assert "MapInPandas" in _plan(people.user_map_rows(spark, sf_small))
+    assert "MapInArrow" in _plan(people.user_map_rows(spark, sf_small))
 
 
 def test_pagerank_round_keeps_edges_in_place(spark, sf_small):

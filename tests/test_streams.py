@@ -166,10 +166,10 @@ def test_stateful_totals_across_batches(spark, tmp_path):
     from tessera.streaming.sinks import run_append, StreamPaths
     from tessera.streaming.sources import replay_tables
     batches = [spark.createDataFrame([(w,) for w in words], "word string") for words in (["hello", "a", "a"], ["hello", "b"])]
-    stream = replay_tables(spark, batches, str(tmp_path / "queue"))
     seeds = spark.createDataFrame([("hello", 1), ("world", 1)], "word string, total int")
     paths = StreamPaths(str(tmp_path / "ckpt"), str(tmp_path / "out"))
-    run_append(ops.seeded_running_totals(stream, seeds), paths)
+    replay_tables(batches, str(tmp_path / "queue"),
+                  lambda stream: run_append(ops.seeded_running_totals(stream, seeds), paths))
     got = sorted(tuple(r) for r in spark.read.parquet(paths.output).collect())
     assert got == [("a", 1), ("a", 2), ("b", 1), ("hello", 2), ("hello", 3)]
 
