@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # Text handled at once; a batch of long texts is cut into slices of about this size.
 SLICE_BYTES = 16 << 20
@@ -32,6 +33,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
             start = stop
 
 
+def source_last(rows: DataFrame) -> DataFrame:
+    """``rows`` with plain column names and the last column named ``__source``.
+
+    Functions over Arrow batches cannot take columns with a dot in their name.
+    """
+    return rows.toDF(*[f"c{k}" for k in range(len(rows.columns) - 1)], "__source")
+
+
 class WordHashes(dict):
     """64-bit hash of each word (bytes), remembered up to ``limit`` words and then started anew."""
 

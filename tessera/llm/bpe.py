@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tessera.llm.batches import text_slices
+from tessera.llm.batches import source_last, text_slices
 from tessera.sources.tables import read_table
 
 # Split pattern that belongs to the byte-level BPE rank files.
@@ -234,7 +234,7 @@ def _with_binary(docs: DataFrame, source: str, target: str, convert) -> DataFram
             values = pa.array(function(batch.column("__source").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], names=[*kept, target])
 
-    return rows.mapInArrow(run, schema)
+    return source_last(rows).mapInArrow(run, schema)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tessera.llm.batches import text_slices
+from tessera.llm.batches import source_last, text_slices
 from tessera.sources.tables import read_table
 
 SAMPLE = 1500
@@ -155,7 +155,7 @@ def with_language(docs: DataFrame, profiles: dict[str, list[str]], text_col: str
                 [*batch.columns[:-1], pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], names=[*kept, *new])
 
-    return rows.mapInArrow(run, schema)
+    return source_last(rows).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -39,7 +39,10 @@ def _words(text: Column) -> Column:
 
 def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  buckets: int = BUCKETS) -> list[float]:
-    """Per bucket the log of its share in the trusted documents over its share in all documents."""
+    """Per bucket the log of its share in the trusted documents over its share in all documents.
+
+    The trusted counts are smoothed by ``buckets`` more n-grams that follow the whole corpus.
+    """
     def counts(rows: DataFrame, name: str) -> DataFrame:
         words = rows.select(_words(F.col(f"`{text_col}`")).alias("words"))
         places = words.select("words", F.posexplode("words").alias("at", "word"))
@@ -54,8 +57,10 @@ def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     if not trusted:
         return [0.0] * buckets
     corpus = dict(counts(docs, "n").collect())
-    shift = math.log((sum(corpus.values()) + buckets) / (sum(trusted.values()) + buckets))
-    return [round(math.log((trusted.get(k, 0) + 1) / (corpus.get(k, 0) + 1)) + shift, 4) for k in range(buckets)]
+    total, trusted_total = sum(corpus.values()) + buckets, sum(trusted.values())
+    shares = [(corpus.get(k, 0) + 1) / total for k in range(buckets)]
+    return [round(math.log((trusted.get(k, 0) / share + buckets) / (trusted_total + buckets)), 4)
+            for k, share in enumerate(shares)]
 
 
 def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text",

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tessera.llm.batches import WordHashes, mixed, text_slices
+from tessera.llm.batches import WordHashes, mixed, source_last, text_slices
 
 WIDTH = 128
 
@@ -63,7 +63,7 @@ def with_fingerprints(docs: DataFrame, text_col: str = "text", fingerprint_col:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int64()))],
                                              names=[*kept, fingerprint_col])
 
-    return rows.mapInArrow(run, schema)
+    return source_last(rows).mapInArrow(run, schema)
 
 
 def differing_bits(a: Column, b: Column) -> Column:
