@@ -25,7 +25,9 @@ LEAST_LANGUAGE_SCORE = 0.15
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and read more like the trusted ones than the threshold asks."""
     ratios = ngram_ratios(docs.select("doc_id", "text"), trusted_documents(spark, sf_dir))
-    return quality_measures(docs, ratios).where("kept").select(*docs.columns)
+    # A filter would be pushed below the measures with all of their expressions written out in it.
+    once = F.when(F.col("kept"), F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    return quality_measures(docs, ratios).select(*docs.columns, F.explode(once).alias("__kept")).drop("__kept")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
