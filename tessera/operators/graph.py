@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.records import whitespace_fields
+from tessera.operators.components import connected_components
+from tessera.operators.relational import with_group_size
 from tessera.session import checkpoint_root
 
 # Out-degree above which a source's edges are spread over several join tasks.
@@ -61,6 +63,14 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
     return degrees(edges).where((F.col("out_degree") == 0) & (F.col("in_degree") > 0)).select("node", "in_degree")
 
 
+def link_components(edges: DataFrame) -> DataFrame:
+    """Every node with the smallest node of its group (links count in both directions) and the group's size."""
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    found = connected_components(edges, "src", "dst")
+    grouped = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return with_group_size(grouped, ["component"], ["node"], "size")
+
+
 class RankGraph(NamedTuple):
     """Edges prepared for PageRank rounds."""
 
@@ -80,11 +90,9 @@ def prepare_rank_graph(edges: DataFrame, hot_out_degree: int = HOT_OUT_DEGREE) -
     # |E| / hot_out_degree rows.
     hot = hot.checkpoint(eager=True)
     has_hot = not hot.isEmpty()
-    weighted = (edges.join(out_deg, "src")
-                .join(hot, F.col("src") == F.col("node"), "left")
-                .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"),
-                        F.when(F.col("pieces").isNull(), F.lit(0))
-                        .otherwise(F.pmod(F.xxhash64("dst"), F.col("pieces"))).cast("int").alias("salt")))
+    salt = F.when(F.col("out_degree") > hot_out_degree, F.pmod(F.xxhash64("dst"), pieces)).otherwise(F.lit(0))
+    weighted = with_group_size(edges, ["src"], ["dst"], "out_degree").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"), salt.cast("int").alias("salt"))
     # Partitioned by exactly the key the rounds join on, with a fixed partition count, and kept
     # (memory, then disk) so the partitioning is known to every round: the edges stay where they
     # are and each round moves only the node-sized rank table.  A lost block is rebuilt from the

@@ -7,6 +7,8 @@ predicting its mean is ``sum(r^2) - sum(r)^2 / n``, so one grouped aggregate
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -20,14 +22,14 @@ TRAIN_SHARE = 0.8
 
 
 def label_split(table: DataFrame, train_share: float = TRAIN_SHARE, seed: int = 42,
-                part_col: str = "part") -> DataFrame:
+                part_col: str = "part", by: Sequence[str] | None = None) -> DataFrame:
     """``table`` plus ``part`` = 'train' (probability ``train_share``) or 'test'.
 
-    The part follows from the row's values and the seed alone, so it does not
-    change with the order of the rows or the way files are split, and equal rows
-    fall into the same part.
+    The part follows from the seed and the row's values (only those of ``by``, if
+    given), so it does not change with the order of the rows or the way files are
+    split, and rows that are equal in these columns fall into the same part.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in table.columns]), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in by or table.columns]), F.lit(1_000_000))
     return table.withColumn(part_col, F.when(draw < round(train_share * 1_000_000), "train").otherwise("test"))
 
 

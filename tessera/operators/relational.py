@@ -30,6 +30,21 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_name: str = "rank
     return numbered.select(rank_name, *[c for c in df.columns])
 
 
+def with_group_size(table: DataFrame, keys: Sequence[str], spread: Sequence[str], out_col: str,
+                    salts: int = 64) -> DataFrame:
+    """``table`` plus the number of rows of each row's group; rows with a null key are left out.
+
+    Groups are cut into ``salts`` parts by a hash of the ``spread`` columns.  Rows
+    only ever meet their own part's count, so a group that holds a large share of
+    the table is still handled by many tasks; the totals are made of at most
+    ``salts`` rows per group.
+    """
+    salted = table.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    parts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_part"))
+    sizes = parts.withColumn(out_col, F.sum("_part").over(Window.partitionBy(*keys))).drop("_part")
+    return salted.join(sizes, [*keys, "_salt"]).select(*table.columns, out_col)
+
+
 def predicate_fraction(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: rows where ``predicate`` holds, all rows, and their ratio (null when empty)."""
     return (df.agg(F.count_if(predicate).alias("hits"), F.count(F.lit(1)).alias("n"))

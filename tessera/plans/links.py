@@ -74,6 +74,11 @@ WHERE dst NOT IN (SELECT src FROM e) GROUP BY dst
 """
 
 
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages that hang together through links in either direction, to find islands."""
+    return graph.link_components(_edges(spark, data_dir))
+
+
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each page after 10 rounds of the unnormalized PageRank."""
     return graph.pagerank(_edges(spark, data_dir), ROUNDS, DAMPING)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as rating_ops
 from tessera.operators.records import parse_ratings
+from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 # Seed of the train/test split and of the factorization.
@@ -52,6 +53,74 @@ def random_split_ratings(spark: SparkSession, data_dir: str, seed: int = SEED) -
     return rating_ops.label_split(ratings_parse(spark, data_dir), seed=seed)
 
 
+def ratings_keyed_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Every valid rating with its part; all ratings of a user for an item share one."""
+    return rating_ops.label_split(ratings_parse(spark, data_dir), seed=seed, by=["user_id", "item_id"])
+
+
+def ratings_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest rating of every user for every item, with the number of ratings of the pair.
+
+    Times from 100000000000 on are in milliseconds, smaller ones in seconds.  Of
+    several ratings at the same time the highest counts.
+    """
+    ts = F.col("ts").cast("decimal(20,0)")
+    millis = F.when(F.col("ts") >= 100_000_000_000, ts).otherwise(ts * 1000)
+    latest = F.max(F.struct(millis.alias("millis"), "rating", "ts")).alias("latest")
+    pairs = ratings_parse(spark, data_dir).groupBy("user_id", "item_id").agg(latest, F.count(F.lit(1)).alias("n"))
+    return pairs.select("user_id", "item_id", "latest.rating", "latest.ts", "n")
+
+
+RATINGS_CURRENT_SQL = f"""
+SELECT user_id, item_id, rating, ts, n
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id, item_id)::BIGINT AS n,
+             row_number() OVER (PARTITION BY user_id, item_id ORDER BY
+               ts::HUGEINT * CASE WHEN ts >= 100000000000 THEN 1 ELSE 1000 END DESC, rating DESC, ts DESC) AS pos
+      FROM ({RATINGS_SQL}))
+WHERE pos = 1
+"""
+
+
+def load_ratings(lines: DataFrame, folder: str, on_error: str) -> None:
+    """Load rating lines into ``folder``/ratings.
+
+    ``on_error`` says what becomes of lines that are no rating: 'fail' raises an
+    error that names one and writes nothing, 'drop' leaves them out, and 'set_aside'
+    writes them to ``folder``/rejects.
+    """
+    if on_error not in ("fail", "drop", "set_aside"):
+        raise ValueError(f"unknown error mode {on_error!r}")
+    parsed = parse_ratings(lines)
+    if on_error == "fail" and (invalid := parsed.rejects.first()):
+        raise ValueError(f"not a rating line: {invalid.line!r}")
+    parsed.rows.write.parquet(f"{folder}/ratings")
+    if on_error == "set_aside":
+        parsed.rejects.write.parquet(f"{folder}/rejects")
+
+
+def ratings_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of the rating lines delivers under each error mode."""
+    lines, report = read_table(spark, data_dir, "rating_lines").select("value"), []
+    for mode in ("fail", "drop", "set_aside"):
+        folder = run_folder(spark, f"ratings-{mode}")
+        try:
+            load_ratings(lines, folder, mode)
+        except ValueError:
+            report.append((mode, True, 0, 0))
+            continue
+        aside = spark.read.parquet(f"{folder}/rejects").count() if mode == "set_aside" else 0
+        report.append((mode, False, spark.read.parquet(f"{folder}/ratings").count(), aside))
+    return spark.createDataFrame(report, "mode string, failed boolean, loaded bigint, set_aside bigint")
+
+
+RATINGS_LOAD_MODES_SQL = f"""
+WITH n AS (SELECT (SELECT count(*) FROM rating_lines)::BIGINT AS lines, count(*)::BIGINT AS valid FROM ({RATINGS_SQL}))
+SELECT 'fail' AS mode, valid < lines AS failed, CASE WHEN valid < lines THEN 0 ELSE valid END AS loaded, 0 AS set_aside FROM n
+UNION ALL SELECT 'drop', false, valid, 0 FROM n
+UNION ALL SELECT 'set_aside', false, valid, lines - valid FROM n
+"""
+
+
 def _split(spark: SparkSession, data_dir: str, seed: int):
     labelled = random_split_ratings(spark, data_dir, seed)
     train = labelled.where(F.col("part") == "train").drop("part")

@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_parquet(table: DataFrame, path: str, columns: Sequence[str] | None = None,
                   mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> str:
-    """Write ``table`` (or the chosen ``columns``) as a Parquet folder; returns ``path``."""
+    """Write ``table`` (or the chosen ``columns``) as a Parquet folder; returns ``path``.
+
+    With ``partition_by``, rows are first brought together by those columns, and
+    only large partitions are split again, so each folder gets few files.
+    """
     out = table.select(*columns) if columns else table
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -37,6 +37,8 @@ from tessera.plans import books, key_values, labeled_texts, links, people, ratin
     (links.link_pagerank, links.LINK_PAGERANK_SQL),
     (links.pagerank_top_pages, links.PAGERANK_TOP_PAGES_SQL),
     (ratings.ratings_parse, ratings.RATINGS_PARSE_SQL),
+    (ratings.ratings_current, ratings.RATINGS_CURRENT_SQL),
+    (ratings.ratings_load_modes, ratings.RATINGS_LOAD_MODES_SQL),
     (ratings.item_mean_rmse, ratings.ITEM_MEAN_RMSE_SQL),
     (ratings.rating_item_stats, ratings.RATING_ITEM_STATS_SQL),
     (ratings.rating_user_activity, ratings.RATING_USER_ACTIVITY_SQL),
