@@ -27,7 +27,7 @@ from tessera.operators.logs import matched_lines, report_records
 from tessera.plans.access_logs import PARSED_LOGS_SQL
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import operators as ops
-from tessera.streaming.sinks import (latest_per_key, read_batches, run_append, run_per_batch, run_snapshot,
+from tessera.streaming.sinks import (read_batches, read_update_log, run_append, run_per_batch, run_snapshot,
                                      run_update_log, stream_paths)
 from tessera.streaming.sources import (decode_records, replay_tables, table_slices_stream,
                                        topic_stream, table_stream)
@@ -212,10 +212,10 @@ def stream_snapshot_table(spark: SparkSession, data_dir: str, table: str | None
 def _window_word_count(spark: SparkSession, data_dir: str, size_s: int, slide_s: int, job: str) -> DataFrame:
     paths = stream_paths(spark, job)
     counts = ops.windowed_word_counts(_words(spark, data_dir), size_s, slide_s)
-    run_update_log(counts, paths)
-    updates = read_batches(spark, paths.output, "window_start timestamp, window_end timestamp, word string, n bigint", paths.checkpoint)
-    latest = latest_per_key(updates, ["window_start", "word"])
-    return latest.select("window_start", "window_end", "word", "n").orderBy("window_start", "word")
+    keys = ["window_start", "word"]
+    run_update_log(counts, keys, paths)
+    schema = "window_start timestamp, window_end timestamp, word string, n bigint"
+    return read_update_log(spark, paths, schema, keys).orderBy(*keys)
 
 
 def sliding_window_word_count(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 300) -> DataFrame:
@@ -271,9 +271,9 @@ def log_stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = stream_paths(spark, "log-stream-running-stats")
     records = report_records(table_stream(spark, data_dir, "access_logs").select("value"))
     stats = records.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
-    run_update_log(stats, paths)
-    updates = read_batches(spark, paths.output, "ip string, user string, request string, n bigint, bytes bigint", paths.checkpoint)
-    return latest_per_key(updates, ["ip", "user", "request"])
+    keys = ["ip", "user", "request"]
+    run_update_log(stats, keys, paths)
+    return read_update_log(spark, paths, "ip string, user string, request string, n bigint, bytes bigint", keys)
 
 
 def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,9 +283,9 @@ def log_stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = parsed.select(request_time("time").alias("ts"), "status").where(F.col("ts").isNotNull())
     hourly = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("hour_start"), "status", "n"))
-    run_update_log(hourly, paths)
-    updates = read_batches(spark, paths.output, "hour_start timestamp, status int, n bigint", paths.checkpoint)
-    return latest_per_key(updates, ["hour_start", "status"])
+    keys = ["hour_start", "status"]
+    run_update_log(hourly, keys, paths)
+    return read_update_log(spark, paths, "hour_start timestamp, status int, n bigint", keys)
 
 
 LOG_STREAM_HOURLY_STATUS_SQL = PARSED_LOGS_SQL + """

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -87,13 +88,22 @@ def running_sum(table: DataFrame, order_col: str, value_col: str, out_col: str,
 
 TOTALS_RANGES = "word string, first bigint, last bigint"
 TOTALS_STATE = "total bigint"
+# Occurrences of a word that one task writes out at a time.
+TOTALS_PIECE = 1_000_000
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows per word of each Arrow batch, so that a frequent word reaches its state as few rows."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by("word").aggregate([([], "count_all")])
+        yield from counts.select(["word", "count_all"]).rename_columns(["word", "n"]).to_batches()
 
 
 def _advance_totals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """For the k new occurrences of a word, emit the range (seed+1, seed+k) and keep the new total.
 
-    Only the number of rows is needed, so the function emits one row per word
-    and micro-batch; the per-occurrence rows are generated in the JVM.
+    The function emits one row per word and micro-batch; the per-occurrence
+    rows are generated in the JVM.
     """
     word = key[0]
     total = int(state.get[0]) if state.exists else None
@@ -104,25 +114,36 @@ def _advance_totals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupStat
         if total is None:
             seed = frame["seed"].iloc[0]
             total = 0 if pd.isna(seed) else int(seed)
-        n += len(frame)
+        n += int(frame["n"].sum())
     if total is None or n == 0:
         return
     state.update((total + n,))
     yield pd.DataFrame({"word": [word], "first": [total + 1], "last": [total + n]})
 
 
+def every_total(ranges: DataFrame, piece: int = TOTALS_PIECE) -> DataFrame:
+    """One row (word, total) per number of each range (word, first, last).
+
+    Long ranges are cut into pieces that are dealt over the tasks, so neither
+    an array nor a task has to hold all occurrences of a frequent word.
+    """
+    pieces = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(piece).cast("bigint")))
+                           .alias("start")).repartition("word", "start")
+    end = F.least("last", F.col("start") + F.lit(piece - 1))
+    return pieces.select("word", F.explode(F.sequence("start", end)).alias("total"))
+
+
 def seeded_running_totals(words: DataFrame, seeds: DataFrame, seed_key: str = "word",
                           seed_value: str = "total") -> DataFrame:
     """One output row per word occurrence: the word's running total, starting from its seed (else 0).
 
-    The seed list is joined onto the stream (broadcast when its size is
-    checked to be small, otherwise a shuffle join), and a keyed state per
-    word carries the total across micro-batches and restarts; state never
-    expires.
+    Words are counted where they are read; the seed list is joined onto these
+    counts, and a keyed state per word carries the total across micro-batches
+    and restarts.  State never expires.
     """
     seed_list = seeds.select(F.col(seed_key).alias("word"), F.col(seed_value).cast("bigint").alias("seed"))
-    seeded = words.join(seed_list, "word", "left")
-    ranges = seeded.groupBy("word").applyInPandasWithState(
+    counts = words.select("word").mapInArrow(_count_words, "word string, n bigint")
+    ranges = counts.join(seed_list, "word", "left").groupBy("word").applyInPandasWithState(
         _advance_totals, outputStructType=TOTALS_RANGES, stateStructType=TOTALS_STATE,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return ranges.select("word", F.explode(F.sequence("first", "last")).alias("total"))
+    return every_total(ranges)

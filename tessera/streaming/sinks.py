@@ -4,8 +4,10 @@
   ``batch_id=N`` with overwrite, so a batch replayed after a failure replaces
   its earlier output instead of adding to it (exactly-once results).
 * ``run_update_log`` runs a streaming aggregation in update mode and writes
-  the changed rows of each batch the same way; ``latest_per_key`` reads the
-  current value of every key back (the row of the highest batch id).
+  the changed rows of each batch the same way; every ``MERGE_EVERY`` batches it
+  also writes the current row of every key.  ``read_update_log`` reads the
+  current rows back from the last merged batch and the few batches after it,
+  so a read does not grow with the number of past batches.
 * ``run_snapshot`` runs an aggregation in complete mode and replaces a
   snapshot (Parquet folder or catalog table) at every trigger.
 
@@ -30,6 +32,10 @@ from tessera.session import run_folder
 from tessera.sources.files import path_exists
 
 
+# Batches of an update log after which the current rows of all keys are written anew.
+MERGE_EVERY = 20
+
+
 class StreamPaths(NamedTuple):
     checkpoint: str
     output: str
@@ -67,14 +73,37 @@ def run_per_batch(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame]
     return query
 
 
-def run_update_log(aggregated: DataFrame, paths: StreamPaths, trigger: dict | None = None,
+def _current_rows(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str], merged: int,
+                  last: int) -> DataFrame:
+    """The current row of every key after batch ``last``, given that batch ``merged`` was merged (-1: none)."""
+    changes = (spark.read.schema(schema).option("basePath", f"{output}/changes")
+               .parquet(*[f"{output}/changes/batch_id={k}" for k in range(merged + 1, last + 1)])
+               if last > merged else None)
+    if merged < 0:
+        return latest_per_key(changes, keys)
+    before = spark.read.schema(schema).parquet(f"{output}/merged/batch_id={merged}")
+    if changes is None:
+        return before
+    return latest_per_key(changes.unionByName(before.withColumn("batch_id", F.lit(merged))), keys)
+
+
+def run_update_log(aggregated: DataFrame, keys: Sequence[str], paths: StreamPaths, trigger: dict | None = None,
                    overwrite: bool = False, wait: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode; each batch's changed rows go to ``output/batch_id=N``."""
+    """Run a streaming aggregation in update mode, keeping the changed rows of each batch.
+
+    They go to ``output/changes/batch_id=N``.  Every ``MERGE_EVERY`` batches the
+    current rows of all ``keys`` go to ``output/merged/batch_id=N``; folders of
+    earlier batches are not read any more and can be expired by the storage.
+    """
     _guard_fresh_start(paths, overwrite)
     output = paths.output
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            merged = max(batch_id - MERGE_EVERY, -1)
+            (_current_rows(batch.sparkSession, output, batch.schema, keys, merged, batch_id)
+             .write.mode("overwrite").parquet(f"{output}/merged/batch_id={batch_id}"))
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
@@ -84,6 +113,16 @@ def run_update_log(aggregated: DataFrame, paths: StreamPaths, trigger: dict | No
     return query
 
 
+def read_update_log(spark: SparkSession, paths: StreamPaths, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key of a ``run_update_log`` query, up to its last committed batch."""
+    declared = StructType.fromDDL(schema)
+    last = last_committed_batch(paths.checkpoint)
+    if last is None:
+        return spark.createDataFrame([], declared)
+    merged = (last + 1) // MERGE_EVERY * MERGE_EVERY - 1
+    return _current_rows(spark, paths.output, declared, keys, merged, last).select(*declared.names)
+
+
 def run_append(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None, overwrite: bool = False,
                wait: bool = True) -> StreamingQuery:
     """Append every output row of ``stream`` to a Parquet file sink (exactly once, via its commit log)."""

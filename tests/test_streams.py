@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from conftest import assert_same_rows, rows_of
+from tessera.plans.access_logs import ACCESS_LOG_REPORT_SQL
 from tessera.plans import streams
 from tessera.streaming import operators as ops
+from tessera.streaming import sinks
 from tessera.streaming.sinks import stream_paths
+from tessera.streaming.sources import replay_tables
 
 
 def _records(data_dir):
@@ -164,7 +167,6 @@ def test_stateful_word_totals(spark, odd_dir):
 def test_stateful_totals_across_batches(spark, tmp_path):
     # Made-up words in two batches: 'hello' is seeded at 1, so it reaches 2 and then 3.
     from tessera.streaming.sinks import run_append, StreamPaths
-    from tessera.streaming.sources import replay_tables
     batches = [spark.createDataFrame([(w,) for w in words], "word string") for words in (["hello", "a", "a"], ["hello", "b"])]
     seeds = spark.createDataFrame([("hello", 1), ("world", 1)], "word string, total int")
     paths = StreamPaths(str(tmp_path / "ckpt"), str(tmp_path / "out"))
@@ -192,3 +194,31 @@ def test_running_sum_two_levels(spark):
         running += i % 3
         want.append(running)
     assert [r.total for r in got] == want
+
+
+def test_every_total_cuts_long_ranges(spark):
+    ranges = spark.createDataFrame([("a", 3, 12), ("b", 1, 1), ("c", 5, 8)], "word string, first bigint, last bigint")
+    got = sorted(tuple(r) for r in ops.every_total(ranges, piece=4).collect())
+    assert got == [("a", k) for k in range(3, 13)] + [("b", 1)] + [("c", k) for k in range(5, 9)]
+
+
+def test_update_log_reads_only_merged_and_later_batches(spark, tmp_path, monkeypatch):
+    # Made-up words in seven batches; every third batch is merged.
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    words = [["a", "b"], ["a"], ["c", "a"], [None], ["b"], ["d"], ["a", "d"]]
+    batches = [spark.createDataFrame([(w,) for w in batch], "word string") for batch in words]
+    paths = sinks.StreamPaths(str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    replay_tables(batches, str(tmp_path / "queue"), lambda stream: sinks.run_update_log(
+        stream.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], paths))
+    got = sinks.read_update_log(spark, paths, "word string, n bigint", ["word"])
+    assert rows_of(got) == sorted(Counter(w for batch in words for w in batch).items(), key=repr)
+    read = {name.split("/out/")[1].rsplit("/", 1)[0] for name in got.inputFiles()}
+    last = sinks.last_committed_batch(paths.checkpoint)
+    merged = (last + 1) // 3 * 3 - 1
+    assert read == {f"merged/batch_id={merged}"} | {f"changes/batch_id={k}" for k in range(merged + 1, last + 1)}
+
+
+@pytest.mark.parametrize("job, sql", [(streams.log_stream_running_stats, ACCESS_LOG_REPORT_SQL),
+                                      (streams.log_stream_hourly_status, streams.LOG_STREAM_HOURLY_STATUS_SQL)])
+def test_log_streams(spark, sf_small, job, sql):
+    assert_same_rows(job(spark, sf_small), sf_small, sql)
