@@ -105,6 +105,17 @@ def test_repeated_passages_go_where_they_occur_later(spark):
          (None, "q", 0)], key=str)
 
 
+def test_repeated_sentences_go_from_lines_and_short_texts(spark):
+    long = " ".join(f"w{k}" for k in range(60)) + "."
+    two = " ".join(f"a{k}" for k in range(30)) + ". " + " ".join(f"b{k}" for k in range(30)) + "!"
+    rows = [(1, f"Start. {long} End.\n{two}"), (2, long), (3, f"Other.  {long} More. Words.\n\nLast."), (4, f"X y. {two}\nZ."),
+            (5, "One two. Three."), (6, "One two.\nThree."), (7, "One two. Four."), (8, "甲。乙。丙。丁"), (9, "戊。甲。乙。丙。己")]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, rows[0][1], 0), (2, "", 1), (3, "Other.  More. Words.\n\nLast.", 1), (4, "X y.\nZ.", 1), (5, "One two. Three.", 0),
+        (6, "", 2), (7, "One two. Four.", 0), (8, "甲。乙。丙。丁", 0), (9, "戊。己", 1)]
+
+
 def test_fingerprints_and_search(docs):
     rows = simhash.with_fingerprints(docs)
     found = {r.doc_id: tuple(r.fingerprint) for r in rows.collect()}
