@@ -1,49 +1,62 @@
 """Cross-entropy difference: how much better a target model predicts a document than a background model.
 
-Both models predict each character from the two before it.  The target model is
-counted on the trusted documents, the background model on all of them, and they
-share one vocabulary and one smoothing.  A document's score is the difference of
-the two models' mean losses per character; higher means closer to the target.
+Both models predict each word from the two before it, and back off to one and to none
+where they have seen little of it.  The target model is counted on the trusted
+documents, the background model on all of them, and they share one vocabulary and one
+smoothing.  What a document itself added to a model is left out when it is scored, or
+the background model would know each text by heart.  A document's score is the difference of the two models' mean losses per
+word; higher means closer to the target.  Words are split at ASCII white space, with
+A-Z lower-cased.
 
 The models are never gathered in one place.  Documents are dealt by id over blocks
 of about ``BLOCK_BYTES`` of text, so the number of blocks grows with the corpus and
 their memory does not.  Each block counts its own n-grams, the counts are summed by
-n-gram, and each block gets back the losses of the n-grams it holds.
+n-gram, and each block gets back the sums of those that other blocks hold too; of
+the others its own counts are the sums.
 
-Edge cases: a null or empty text has no characters and score 0.  With no trusted
-documents the target model knows nothing and predicts every character alike.
-Repeated rows are counted and scored each; rows with a null id are never trusted.
+Edge cases: a text without words has score 0.  With no trusted documents the target
+model knows nothing and predicts every word alike.  Repeated rows are counted and
+scored each; rows with a null id are never trusted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import text_slices
+from tessera.llm.batches import WordHashes, mixed, text_slices
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
 SMOOTHING = 0.1
+# How many sightings of a context the shorter n-gram's prediction weighs as much as.
+BACK_OFF = 1.0
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the two before it as one number (21 bits each), and how many each text has."""
-    codes = np.frombuffer("".join("\0\0" + text for text in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    codes = codes.astype(np.int64)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+def _ngrams(texts: list[str | None], hashes: WordHashes) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """N-grams of one, two and three words that end at each place, the places of words, and how many each text has.
+
+    Two empty places stand before each text.  The last two bits of an n-gram are its length.
+    """
+    words = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.cumsum(sizes + 2) - sizes - 2
-    grams = np.zeros(len(codes), np.int64)
-    grams[2:] = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
-    inside = np.ones(len(codes), bool)
-    inside[starts] = inside[starts + 1] = False
-    return grams[inside], sizes
+    is_word = np.ones(int(sizes.sum()) + 2 * len(words), bool)
+    is_word[starts] = is_word[starts + 1] = False
+    one = np.zeros(len(is_word), np.uint64)
+    one[is_word] = hashes.of([word for text in words for word in text])
+    grams = [one]
+    for length in (2, 3):
+        before = np.concatenate([np.zeros(1, np.uint64), grams[-1][:-1]])[:len(one)]
+        with np.errstate(over="ignore"):
+            grams.append(mixed(before * np.uint64(0x9E3779B97F4A7C15) + one, length))
+    return [(x & ~np.uint64(3) | np.uint64(k)).view(np.int64) for k, x in enumerate(grams, 1)], is_word, sizes
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,43 +64,75 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(place, np.concatenate([np.zeros(0), *counts]), len(found)).astype(np.int64)
 
 
-def _count(block: pa.Table) -> pa.Table:
-    """N-gram counts of a block: of all its documents, and of the trusted ones."""
+def _counts(block: pa.Table, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of a block in order, and their counts in all of its documents and in the trusted ones."""
     trusted = set(block.filter(block.column("trusted")).column("id").to_pylist()) - {None}
     keys: dict[bool, list] = {False: [], True: []}
     counts: dict[bool, list] = {False: [], True: []}
-    for batch in text_slices(block.to_batches(), "text", 1 << 20):
-        rows = [(x in trusted, text) for x, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist())
-                if text]
+    documents = block.filter(pc.invert(block.column("trusted")))
+    for batch in text_slices(documents.to_batches(), "text", 1 << 20):
+        rows = list(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()))
         for kind in (False, True):
-            grams, n = np.unique(_trigrams([text for good, text in rows if good or not kind])[0], return_counts=True)
+            (one, two, three), is_word, _ = _ngrams([text for x, text in rows if x in trusted or not kind], hashes)
+            context = is_word.copy()
+            context[:-1] |= is_word[1:]  # the empty place before a first word is what that word follows
+            grams, n = np.unique(np.concatenate([one[context], two[context], three[is_word]]), return_counts=True)
             keys[kind].append(grams)
             counts[kind].append(n)
     grams, all_n = _summed(keys[False], counts[False])
     good, good_n = _summed(keys[True], counts[True])
     target = np.zeros(len(grams), np.int64)
     target[np.searchsorted(grams, good)] = good_n
-    number = block.column("block")[0].as_py()
-    return pa.table({"block": pa.array(np.full(len(grams), number, np.int32)), "gram": grams, "n": all_n,
-                     "n_target": target})
+    return grams, all_n, target
 
 
-def _score(block: pa.Table, losses: pa.Table) -> pa.Table:
-    order = np.argsort(losses.column("gram").to_numpy())
-    grams = losses.column("gram").to_numpy()[order]
-    tables = [losses.column(c).to_numpy()[order] for c in ("target_loss", "background_loss")]
-    ids, sizes, sums = [], [], ([], [])
-    documents = block.filter(pc.invert(block.column("trusted")))
-    for batch in text_slices(documents.to_batches(), "text", 1 << 20):
-        found, n = _trigrams([text or "" for text in batch.column("text").to_pylist()])
-        place, owner = np.searchsorted(grams, found), np.repeat(np.arange(len(n)), n)
-        ids += batch.column("id").to_pylist()
-        sizes.append(n)
-        for table, out in zip(tables, sums):
-            out.append(np.bincount(owner, table[place], len(n)) / np.maximum(n, 1))
-    target, background = (np.concatenate([np.zeros(0), *out]) for out in sums)
-    return pa.table({"id": pa.array(ids, pa.int64()), "n_tokens": np.concatenate([np.zeros(0, np.int64), *sizes]),
-                     "target_loss": target, "background_loss": background})
+def _count(block: pa.Table) -> pa.Table:
+    grams, n, target = _counts(block, WordHashes())
+    number = block.column("block")[0].as_py()
+    return pa.table({"block": pa.array(np.full(len(grams), number, np.int32)), "gram": grams, "n": n, "n_target": target})
+
+
+def _scorer(vocabulary: int, totals: tuple[int, int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores a block's documents; ``totals`` are the numbers of words that the background and the target model saw."""
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        grams, *tables = _counts(block, hashes)
+        trusted = set(block.filter(block.column("trusted")).column("id").to_pylist()) - {None}
+        shared = np.searchsorted(grams, sums.column("gram").to_numpy())
+        for table, name in zip(tables, ("n", "n_target")):
+            table[shared] = sums.column(name).to_numpy()
+        ids, sizes, means = [], [], ([], [])
+        documents = block.filter(pc.invert(block.column("trusted")))
+        for batch in text_slices(documents.to_batches(), "text", 1 << 20):
+            found, is_word, n = _ngrams(batch.column("text").to_pylist(), hashes)
+            at, owner = np.flatnonzero(is_word), np.repeat(np.arange(len(n)), n)
+            ids += batch.column("id").to_pylist()
+            sizes.append(n)
+
+            good = np.fromiter((x in trusted for x in ids[-len(n):]), bool, len(n))[owner]
+            counted = is_word.copy()
+            counted[:-1] |= is_word[1:]
+            text_of = np.repeat(np.arange(len(n)), n + 2)
+            place, own = np.zeros((3, len(is_word)), np.int64), np.zeros((3, len(is_word)), np.int64)
+            for k, keys in enumerate(found):
+                used = np.flatnonzero(is_word if k == 2 else counted)
+                distinct, back = np.unique(keys[used], return_inverse=True)
+                place[k, used] = np.searchsorted(grams, distinct)[back]
+                _, pair, times = np.unique(back * len(n) + text_of[used], return_inverse=True, return_counts=True)
+                own[k, used] = times[pair]
+            for table, total, out, held in zip(tables, totals, means, (np.ones(len(at), bool), good)):
+                def seen(k: int, where: np.ndarray) -> np.ndarray:
+                    return table[place[k, where]] - own[k, where] * held
+
+                chance = (seen(0, at) + SMOOTHING) / (total - n[owner] * held + SMOOTHING * vocabulary)
+                for k in (1, 2):
+                    chance = (seen(k, at) + BACK_OFF * chance) / (seen(k - 1, at - 1) + BACK_OFF)
+                out.append(np.bincount(owner, -np.log(chance), len(n)) / np.maximum(n, 1))
+        background, target = (np.concatenate([np.zeros(0), *out]) for out in means)
+        return pa.table({"id": pa.array(ids, pa.int64()), "n_tokens": np.concatenate([np.zeros(0, np.int64), *sizes]),
+                         "target_loss": target, "background_loss": background})
+
+    return score
 
 
 def domain_scores(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,22 +146,20 @@ def domain_scores(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
                                F.lit(True).alias("trusted")).distinct()
     dealt = rows.unionByName(marks).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
 
-    dealt.groupBy("block").applyInArrow(_count, "block int, gram long, n long, n_target long").write.parquet(
-        f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    grams = counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    grams = grams.withColumn("context", F.shiftright("gram", 21))
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("c"), F.sum("n_target").alias("c_target"))
-    letters = counts.select(F.col("gram").bitwiseAND((1 << 21) - 1).alias("letter")).distinct().count()
-
-    def loss(n: str, c: str):
-        return (F.log(F.col(c) + SMOOTHING * max(letters, 1)) - F.log(F.col(n) + SMOOTHING)).cast("double")
-
-    losses = grams.join(contexts, "context").select("gram", loss("n_target", "c_target").alias("target_loss"),
-                                                    loss("n", "c").alias("background_loss"))
-    sent = counts.select("block", "gram").join(losses, "gram")
-    scored = dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
-        _score, "id long, n_tokens long, target_loss double, background_loss double")
+    counts = dealt.groupBy("block").applyInArrow(_count, "block int, gram long, n long, n_target long")
+    same = Window.partitionBy("gram")  # a row for each block at most
+    single = F.col("gram").bitwiseAND(3) == 1
+    (counts.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("n_target").over(same).alias("n_target"),
+                   F.count(F.lit(1)).over(same).alias("holders")).where((F.col("holders") > 1) | single)
+     .drop("holders").write.parquet(f"{folder}/sums"))
+    sums = spark.read.parquet(f"{folder}/sums")
+    empty = 1  # the n-gram of one empty place
+    words = sums.where(single & (F.col("gram") != empty)).select("gram", "n", "n_target").distinct()
+    vocabulary, *totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)),
+                                    F.coalesce(F.sum("n_target"), F.lit(0))).first()
+
+    scored = dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        _scorer(max(vocabulary, 1), tuple(totals)), "id long, n_tokens long, target_loss double, background_loss double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "target_loss", "background_loss",
                          (F.col("background_loss") - F.col("target_loss")).alias("score"))
 

@@ -167,7 +167,19 @@ def test_domain_scores_prefer_the_target(spark):
     scored = domain_scores.domain_scores(spark.createDataFrame(rows, "doc_id long, text string"),
                                          spark.createDataFrame([(1,), (3,)], "doc_id long"))
     got = {r.doc_id: r for r in scored.collect()}
-    assert got[5].score > got[4].score and got[99].score == 0 and len(got) == 21 and got[5].n_tokens == 80
+    assert got[5].score > got[4].score and got[99].score == 0 and len(got) == 21 and got[5].n_tokens == 15
+
+
+def test_domain_scores_tell_word_order_and_sum_over_blocks(spark, monkeypatch):
+    # The same words, and so nearly the same characters, in another order.
+    rows = [(k, ("red fox sees old owl " if k % 2 else "owl old sees fox red ") * 4) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(1,), (3,)], "doc_id long")
+    whole = {r.doc_id: r for r in domain_scores.domain_scores(docs, trusted).collect()}
+    assert whole[5].score - whole[4].score > 1
+    monkeypatch.setattr(domain_scores, "BLOCK_BYTES", 200)
+    parts = {r.doc_id: r for r in domain_scores.domain_scores(docs, trusted).collect()}
+    assert all(parts[k].score == pytest.approx(whole[k].score) for k in whole) and len(parts) == 20
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
