@@ -20,6 +20,8 @@ line break.  Rows equal in id and text count as one document and are treated ali
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,30 +61,31 @@ def _passages(text: DataFrame) -> DataFrame:
     Takes ``__id``, ``__key`` and ``text``.
     """
     # Most texts have no full-width mark, and looking for one behind every character takes long.
-    sentences = F.when(F.col("text").rlike(f"[{FULL_WIDTH}]"), F.split("text", rf"\n|{SENTENCE_BREAK}")).otherwise(
+    full_width = reduce(Column.__or__, [F.col("text").contains(mark) for mark in FULL_WIDTH])
+    sentences = F.when(full_width, F.split("text", rf"\n|{SENTENCE_BREAK}")).otherwise(
         F.split("text", rf"\n|{SPACED_BREAK}"))
     trimmed = F.transform(sentences, lambda x, k: F.struct(
         k.alias("at"), F.btrim(x, F.lit(WHITE_SPACE)).alias("sentence")))
     units = F.transform(F.filter(trimmed, lambda x: x["sentence"] != ""), lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["sentence"]).alias("hash"),
         F.size(F.split(x["sentence"], r"\s+")).alias("words")))
-    starts = (text.select("__id", "__key", units.alias("units"))
-              .select("__id", "__key", "units", F.posexplode("units").alias("k", "one")))
     n = F.size("units")
-    near = starts.select("__id", "__key", "k", n.alias("n"), "one", F.get("units", F.col("k") + 1).alias("two"),
-                         F.get("units", F.col("k") + 2).alias("three"))
-
-    def run(wanted: Column, *sentences: str) -> Column:
-        places = [F.col(f"{x}.at") for x in sentences] + [F.lit(None).cast("int")] * (3 - len(sentences))
-        return F.when(wanted, F.struct(F.xxhash64(*[F.col(f"{x}.hash") for x in sentences]).alias("passage"),
-                                       *[place.alias(name) for place, name in zip(places, "abc")]))
-
-    runs = F.array(run((F.col("one.words") > LONG_WORDS) | (F.col("n") == 1), "one"),
-                   run((F.col("one.words") + F.col("two.words") > LONG_WORDS) | (F.col("n") == 2) & (F.col("k") == 0),
-                       "one", "two"),
-                   run(F.col("three").isNotNull(), "one", "two", "three"))
-    return (near.select("__id", "__key", F.explode(runs).alias("run")).where("run IS NOT NULL")
-            .select("__id", "__key", "run.*"))
+
+    def runs(one: Column, k: Column) -> Column:
+        two, three = F.get("units", k + 1), F.get("units", k + 2)
+        none = F.lit(None).cast("int")
+
+        def run(wanted: Column, *sentences: Column) -> Column:
+            places = [x["at"] for x in sentences] + [none] * (3 - len(sentences))
+            return F.when(wanted, F.struct(F.xxhash64(*[x["hash"] for x in sentences]).alias("passage"),
+                                           *[place.alias(name) for place, name in zip(places, "abc")]))
+
+        return F.array(run((one["words"] > LONG_WORDS) | (n == 1), one),
+                       run((one["words"] + two["words"] > LONG_WORDS) | (n == 2) & (k == 0), one, two),
+                       run(three.isNotNull(), one, two, three))
+
+    found = F.filter(F.flatten(F.transform("units", runs)), lambda run: run.isNotNull())
+    return text.select("__id", "__key", units.alias("units")).select("__id", "__key", F.inline(found))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
