@@ -229,8 +229,8 @@ def search(index: DataFrame, queries: DataFrame, folder: str, k: int = 20, id_co
             continue
         counted = [(number, Counter(terms(bytes(row.text or b"")))) for number, row in enumerate(rows)]
         words = spark.createDataFrame([(t,) for t in sorted(set().union(*[c for _, c in counted]))], "term binary")
-        held = index.join(words, "term")
-        (held.groupBy("term").agg(F.sum(F.size("places")).alias("df"))
+        held = index.select("term", F.size("places").alias("n")).join(words, "term")
+        (held.groupBy("term").agg(F.sum("n").alias("df"))
          .select("term", F.floor(1000 * F.log(F.lit(2.0 * n_docs + 2) / (2 * F.col("df") + 1))).alias("weight"))
          .write.parquet(f"{folder}/weights/part={part}"))
         weights = spark.read.parquet(f"{folder}/weights/part={part}")
