@@ -17,12 +17,12 @@ documents are ``und``.  Repeated rows are judged each.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ SAMPLE = 1500
 PROFILE = 400
 LONGEST = 3
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def word_ngrams(word: str) -> list[str]:
@@ -54,7 +54,7 @@ def learn_profiles(labelled: DataFrame, lang_col: str = "lang", text_col: str =
     rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n")
-    chosen = rows.join(F.broadcast(sizes), "lang").where(share < F.lit(sample * 1_000_000)).select("lang", "text")
+    chosen = rows.join(sizes, "lang").where(share < F.lit(sample * 1_000_000)).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}

@@ -33,8 +33,7 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def _words(text: Column) -> Column:
     """Words between ASCII white space; one empty word if there is none."""
-    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""),
-                   r"[\x20\x09-\x0D]+")
+    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
 
 
 def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -44,15 +43,16 @@ def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     The trusted counts are smoothed by ``buckets`` more n-grams that follow the whole corpus.
     """
     def counts(rows: DataFrame, name: str) -> DataFrame:
+        def hashed(word: Column, k: Column) -> Column:
+            after = F.get("words", k + 1)
+            return F.when(word != "", F.array(F.pmod(F.xxhash64(word), F.lit(buckets)), F.when(
+                after.isNotNull(), F.pmod(F.xxhash64(word, after), F.lit(buckets)))))
+
         words = rows.select(_words(F.col(f"`{text_col}`")).alias("words"))
-        places = words.select("words", F.posexplode("words").alias("at", "word"))
-        pair = F.get("words", F.col("at") + 1)
-        hashed = places.where("word != ''").select(F.explode(F.array(
-            F.pmod(F.xxhash64("word"), F.lit(buckets)),
-            F.when(pair.isNotNull(), F.pmod(F.xxhash64("word", pair), F.lit(buckets))))).alias("bucket"))
-        return hashed.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
-
-    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct().hint("shuffle_hash")
+        found = words.select(F.explode(F.flatten(F.transform("words", hashed))).alias("bucket"))
+        return found.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct()
     trusted = dict(counts(docs.join(ids, id_col, "left_semi"), "n").collect())
     if not trusted:
         return [0.0] * buckets
@@ -68,8 +68,9 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
     """``docs`` with the columns of ``MEASURES``.
 
     ``n_repeat_words`` counts the words covered by runs of three words that occur
-    twice or more in the text.  Runs are compared by hash and position packed
-    into one sorted number, so a long text costs no more per word than a short one.
+    twice or more in the text.  Runs are found by hash and position packed into
+    one sorted number, so a long text costs no more per word than a short one;
+    runs with equal hashes are then compared word by word.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -82,9 +83,13 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
     runs = F.expr("""sort_array(transform(sequence(0, greatest(__n - 3, 0)), k -> (xxhash64(
         get(__words, k), get(__words, k + 1), get(__words, k + 2)) & ~__mask) | k))""")
     rows = rows.withColumn("__runs", F.when(F.col("__n") > 3, runs))
-    rows = rows.withColumn("__repeats", F.expr("""sort_array(transform(filter(__runs, (run, k) ->
-        (run ^ get(__runs, k + 1)) BETWEEN 0 AND __mask OR (run ^ get(__runs, k - 1)) BETWEEN 0 AND __mask),
-        run -> run & __mask))"""))
+
+    def same(other: str) -> str:
+        words = " AND ".join(f"get(__words, int(run & __mask) + {n}) = get(__words, int({other} & __mask) + {n})" for n in range(3))
+        return f"((run ^ {other}) BETWEEN 0 AND __mask AND {words})"
+
+    rows = rows.withColumn("__repeats", F.expr(f"""sort_array(transform(filter(__runs, (run, k) ->
+        {same("get(__runs, k + 1)")} OR {same("get(__runs, k - 1)")}), run -> run & __mask))"""))
     covered = F.expr("""aggregate(transform(__repeats, (at, k) -> least(3L, coalesce(at - get(__repeats, k - 1), 3L))),
         0L, (total, more) -> total + more)""")
     ratio = lookup_array(ratios)

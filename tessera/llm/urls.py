@@ -90,22 +90,25 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
 
     The addresses that a rule fits are the labelled ones the trees learn from.
     """
-    ruled = with_rule(pages, rules, url_col)
-    statistics = suffix_statistics(ruled)
-    rows = with_features(ruled, statistics, url_col)
+    packed = pages.select(F.struct("*").alias("page"), F.col(f"`{url_col}`").alias("url"))
+    ruled = with_rule(packed, rules)
+    rows = with_features(ruled, suffix_statistics(ruled))
     labelled = rows.where("rule_verdict IS NOT NULL").withColumn(
         "label", (F.col("rule_verdict") == "block").cast("double"))
-    n, kinds = labelled.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+    # Addresses with equal features count once, with their number as weight.
+    different = labelled.groupBy("label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    sizes = dict(different.groupBy("label").count().collect())
     judged = F.lit("allow")
-    if kinds == 2:
-        chosen = labelled.where(F.pmod(F.xxhash64(F.col(f"`{url_col}`"), F.lit(7)), F.lit(1_000_000)) * F.lit(n)
-                                < F.lit(sample * 1_000_000)).select("label", *FEATURES)
-        trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=4, seed=1,
+    if len(sizes) == 2:
+        parts = [different.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(
+            max(1, sample * n // sum(sizes.values()))) for label, n in sizes.items()]
+        chosen = parts[0].unionByName(parts[1])
+        trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=1,
                               predictionCol="__blocked")
         model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(chosen)
         rows = model.transform(rows)
         judged = F.when(F.col("__blocked") == 1.0, "block").otherwise("allow")
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    kept = [F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     return rows.select(*kept, "host", "path", "rule", F.coalesce("rule_verdict", judged).alias("verdict"))
 
 
