@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Java's \s class: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 # Plain decimal integer: optional sign, digits, nothing else.
@@ -40,7 +41,7 @@ def decimal_number(text: Column | str, type_name: str = "float") -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """``text`` without leading and trailing whitespace (Java ``\\s``)."""
-    return F.regexp_replace(_col(text), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def field(parts: Column, index: int) -> Column:
@@ -60,18 +61,25 @@ def whitespace_fields(text: Column | str) -> Column:
     Trailing whitespace gives no field; leading whitespace gives an empty first
     field; an empty line gives one empty field.
     """
-    stripped = F.regexp_replace(_col(text), f"{WHITESPACE}+$", "")
+    stripped = F.rtrim(_col(text), F.lit(WHITESPACE_CHARS))
     return F.split(stripped, f"{WHITESPACE}+", -1)
 
 
 # ---------------------------------------------------------------- JSON objects
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a member name."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(text: Column | str) -> Column:
     """The line parsed as a variant when it is exactly one JSON object, else null.
 
     The parser stops after the first value and ignores what follows.  So the line
     is parsed as the first element of an array whose second and last element is
     the line's own hash, which is found there only if the line is one value.
+    Objects that repeat a member name need ``allow_repeated_members``; the last
+    one counts.
     """
     c = _col(text)
     mark = F.xxhash64(c)

@@ -1,17 +1,10 @@
 """Column expressions that turn text into words and tokens.
 
-Two tokenizers are used across the library and they are deliberately different:
-
-* ``space_words`` splits at every single space, the way Java's
-  ``String.split(" ")`` does: trailing spaces are removed first, an empty line
-  gives one empty word and a line of only spaces gives none.  Leading and
-  doubled spaces give empty words.  Case, punctuation, tabs and Unicode stay
-  inside the words.
-* ``whitespace_tokens`` lower-cases and splits at each ASCII whitespace
-  character, as Spark ML's ``Tokenizer`` does (trailing empty tokens dropped,
-  leading and inner ones kept, an empty text gives one empty token).
-
-Both are pure JVM expressions, so they stay inside whole-stage code generation.
+``space_words`` splits at every single space, the way Java's ``String.split(" ")``
+does: trailing spaces are removed first, an empty line gives one empty word and a
+line of only spaces gives none.  Leading and doubled spaces give empty words.
+Case, punctuation, tabs and Unicode stay inside the words.  It is a pure JVM
+expression, so it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -41,15 +34,6 @@ def space_words(line: Column | str) -> Column:
             .otherwise(F.split(stripped, " ")))
 
 
-def whitespace_tokens(text: Column | str) -> Column:
-    """Lower-cased tokens split at each ASCII whitespace character (null for null text)."""
-    lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, ASCII_WHITESPACE + "+$", "")
-    return (F.when(lowered == "", F.array(F.lit("")))
-            .when(stripped == "", _no_strings())
-            .otherwise(F.split(stripped, ASCII_WHITESPACE)))
-
-
 def utf8_text(payload: Column | str) -> Column:
     """Binary payload decoded as UTF-8, invalid bytes replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(_col(payload).cast("string"))

@@ -17,6 +17,7 @@ copy of the source's rank, so no single task has to process a hub's edges.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.functions.records import whitespace_fields
 from tessera.operators.components import connected_components
 from tessera.operators.relational import with_group_size
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, run_folder
 
 # Out-degree above which a source's edges are spread over several join tasks.
 HOT_OUT_DEGREE = 1_000_000
@@ -71,6 +72,33 @@ def link_components(edges: DataFrame) -> DataFrame:
     return with_group_size(grouped, ["component"], ["node"], "size")
 
 
+def click_depths(edges: DataFrame, start: str) -> DataFrame:
+    """Every node with the fewest edges that lead to it from ``start`` (``depth``; null if none do).
+
+    The search goes level by level.  A round follows only the edges of the nodes
+    that the last one reached first; what it finds is compared with the known nodes
+    from its own side, so a small level never moves the large tables.  Levels are
+    written to the shared folder, and a lost executor costs no more than one round.
+    """
+    spark = edges.sparkSession
+    folder = run_folder(spark, "click-depths")
+    edges.select("src", "dst").write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    nodes.where(F.col("node") == start).write.parquet(f"{folder}/levels/depth=0")
+    for depth in count(1):
+        frontier = spark.read.schema("node string").parquet(f"{folder}/levels/depth={depth - 1}")
+        if frontier.isEmpty():
+            break
+        (edges.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
+         .write.parquet(f"{folder}/reached/depth={depth}"))
+        reached = spark.read.schema("node string").parquet(f"{folder}/reached/depth={depth}")
+        known = spark.read.schema("node string, depth int").parquet(f"{folder}/levels").join(reached, "node", "left_semi")
+        reached.join(known, "node", "left_anti").write.parquet(f"{folder}/levels/depth={depth}")
+    levels = spark.read.schema("node string, depth int").parquet(f"{folder}/levels")
+    return nodes.join(levels, "node", "left").select("node", "depth")
+
+
 class RankGraph(NamedTuple):
     """Edges prepared for PageRank rounds."""
 
@@ -155,8 +183,8 @@ def pagerank_until_stable(edges: DataFrame, tolerance: float = 1e-6, max_rounds:
     """Rounds until no rank moves by more than ``tolerance`` and the ranked set is unchanged.
 
     Each round's ranks are kept (memory, then disk) and compared with the
-    previous ones by one aggregate over a full outer join on node, so only two
-    numbers per round reach the driver and the comparison job also computes
+    previous ones by one aggregate over the rows of both, so only two numbers
+    per round reach the driver and the comparison job also computes
     the round.  Every ``checkpoint_every`` rounds, and at the end, the ranks
     are checkpointed to the shared folder, which cuts the lineage and bounds
     the recomputation after a lost executor.
@@ -168,10 +196,11 @@ def pagerank_until_stable(edges: DataFrame, tolerance: float = 1e-6, max_rounds:
         new = rank_round(graph, ranks, damping)
         new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         done = i
-        compared = ranks.alias("a").join(new.alias("b"), "node", "full_outer")
-        stats = compared.agg(
-            F.count_if(F.col("a.rank").isNull() | F.col("b.rank").isNull()).alias("moved_set"),
-            F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("max_change")).first()
+        both = ranks.select("node", F.col("rank").alias("a"), F.lit(None).cast("double").alias("b")).unionByName(
+            new.select("node", F.lit(None).cast("double").alias("a"), F.col("rank").alias("b")))
+        stats = both.groupBy("node").agg(F.max("a").alias("a"), F.max("b").alias("b")).agg(
+            F.count_if(F.col("a").isNull() | F.col("b").isNull()).alias("moved_set"),
+            F.max(F.abs(F.col("a") - F.col("b"))).alias("max_change")).first()
         ranks.unpersist()
         ranks = new
         if stats["moved_set"] == 0 and (stats["max_change"] is None or stats["max_change"] <= tolerance):

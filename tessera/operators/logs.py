@@ -150,3 +150,39 @@ def referer_hosts(lines: DataFrame, line_col: str = "value") -> DataFrame:
     host = F.lower(F.regexp_extract("referer", URL_HOST_PATTERN, 1))
     return (parsed.select(host.alias("host"), _bytes_or_zero().alias("bytes")).where(F.col("host") != "")
             .groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")))
+
+
+def page_steps(lines: DataFrame, gap_minutes: int = 30, line_col: str = "value") -> DataFrame:
+    """(from_page, to_page, n, visitors): steps from one request of an address to its next one.
+
+    Two requests make a step if they are at most ``gap_minutes`` apart.  An address's
+    requests are cut into intervals of that length, and each interval also gets the first
+    request of the next one, where its last step may end.  So an address that writes a
+    large share of all lines is ordered by many tasks, and no step is lost at a cut.
+    """
+    step = gap_minutes * 60_000_000
+    fields = F.split("request", " ")
+    timed = (matched_lines(lines, line_col).select("ip", F.unix_micros(request_time("time")).alias("ts"), fields.alias("f"))
+             .where("ts IS NOT NULL AND size(f) >= 2"))
+    visits = timed.select("ip", "ts", F.substring_index(F.col("f")[1], "?", 1).alias("page"),
+                          F.floor(F.col("ts") / step).alias("part"), F.lit(False).alias("guest"))
+    first = visits.groupBy("ip", "part").agg(F.min(F.struct("ts", "page")).alias("first"))
+    guests = first.select("ip", "first.ts", "first.page", (F.col("part") - 1).alias("part"), F.lit(True).alias("guest"))
+    order = Window.partitionBy("ip", "part").orderBy("ts", "page")
+    following = F.lead(F.struct("ts", "page")).over(order)
+    steps = (visits.unionByName(guests).withColumn("next", following)
+             .where(~F.col("guest") & (F.col("next.ts") - F.col("ts") <= step)))
+    per_visitor = steps.groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"), "ip").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_visitor.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("visitors"))
+
+
+def visitor_retention(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Of the addresses first seen on a UTC day, how many came back a number of days later, and their share."""
+    days = (matched_lines(lines, line_col).select("ip", utc_day(request_time("time")).alias("day"))
+            .where("day IS NOT NULL").distinct())
+    first = F.min("day").over(Window.partitionBy("ip"))  # a row for each day at most
+    later = days.select(first.alias("first_day"), "day").select("first_day", F.datediff("day", "first_day").alias("days_later"))
+    counts = later.groupBy("first_day", "days_later").agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort", cohort).withColumn("share", F.col("visitors") / F.col("cohort"))

@@ -7,11 +7,13 @@ predicting its mean is ``sum(r^2) - sum(r)^2 / n``, so one grouped aggregate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Factorization settings of the rating job.
@@ -69,3 +71,49 @@ def item_mean_rmse(ratings: DataFrame, item: str = "item_id", rating: str = "rat
                                          F.sum(r * r).alias("q"))
     sse = F.col("q") - F.col("s") * F.col("s") / F.col("n")
     return per_item.agg(F.sum("n").alias("n"), F.sqrt(F.greatest(F.sum(sse), F.lit(0.0)) / F.sum("n")).alias("rmse"))
+
+
+def _best_in_blocks(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` items of a block with the highest prediction for each user of another, without those already rated."""
+    def run(users: pa.Table, items: pa.Table) -> pa.Table:
+        known = users.filter(users.column("features").is_valid())
+        ids, item_ids = known.column("user").to_numpy(), items.column("item").to_numpy()
+        empty = {"user": pa.array([], pa.int32()), "item": pa.array([], pa.int32()), "prediction": pa.array([], pa.float32())}
+        if not len(ids) or not len(item_ids):
+            return pa.table(empty)
+        factors, item_factors = (np.array(t.column("features").to_pylist(), np.float32) for t in (known, items))
+        scores = factors @ item_factors.T
+        rated = users.filter(users.column("item").is_valid())
+        order, item_order = np.argsort(ids), np.argsort(item_ids)
+        row = order[np.searchsorted(ids, rated.column("user").to_numpy(), sorter=order)]
+        scores[row, item_order[np.searchsorted(item_ids, rated.column("item").to_numpy(), sorter=item_order)]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found = np.take_along_axis(scores, best, 1)
+        place, at = np.nonzero(found > -np.inf)
+        return pa.table({"user": ids[place], "item": item_ids[best[place, at]], "prediction": found[place, at]})
+
+    return run
+
+
+def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 10, user: str = "user_id", item: str = "item_id",
+                      block: int = 4096) -> DataFrame:
+    """(user, pos, item, prediction): for each user the ``k`` items with the highest prediction that they haven't rated.
+
+    Users and items are dealt over blocks of about ``block``.  Each pair of blocks is
+    one task that multiplies their factors and returns ``k`` items per user, so the
+    predictions of all pairs are never stored.
+    """
+    n_users, n_items = (t.count() // block + 1 for t in (model.userFactors, model.itemFactors))
+    part = {"user": F.pmod(F.hash("user"), F.lit(n_users)), "item": F.pmod(F.hash("item"), F.lit(n_items))}
+    users = model.userFactors.select(
+        F.col("id").alias("user"), F.lit(None).cast("int").alias("item"), "features").withColumn("u", part["user"]).withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))))
+    rated = ratings.select(F.col(user).alias("user"), F.col(item).alias("item")).distinct().select(
+        "user", "item", F.lit(None).cast("array<float>").alias("features"), part["user"].alias("u"), part["item"].alias("i"))
+    items = model.itemFactors.select(F.col("id").alias("item"), "features").withColumn("i", part["item"]).withColumn(
+        "u", F.explode(F.sequence(F.lit(0), F.lit(n_users - 1))))
+    found = (users.unionByName(rated).groupBy("u", "i").cogroup(items.groupBy("u", "i"))
+             .applyInArrow(_best_in_blocks(k), "user int, item int, prediction float"))
+    pos = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("prediction"), "item"))
+    return found.withColumn("pos", pos).where(F.col("pos") <= k).select(
+        F.col("user").alias(user), "pos", F.col("item").alias(item), "prediction")

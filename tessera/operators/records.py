@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.functions.records import (field, json_bigint, json_object, json_string, plain_int,
+from tessera.functions.records import (allow_repeated_members, field, json_bigint, json_object, json_string, plain_int,
                                        rating_fields, split_literal, strip_whitespace)
 
 
@@ -45,6 +45,7 @@ def parse_people_json(lines: DataFrame, line_col: str = "value") -> Parsed:
     gives null.  Other members are ignored.  Empty, truncated or non-object
     lines are rejected.
     """
+    allow_repeated_members(lines.sparkSession)
     obj = json_object(line_col)
     staged = lines.select(F.col(line_col), obj.alias("_obj"))
     staged = staged.select(line_col, F.col("_obj").isNotNull().alias("_ok"),
@@ -53,8 +54,26 @@ def parse_people_json(lines: DataFrame, line_col: str = "value") -> Parsed:
     return _split_result(staged, "_ok", ["name", "age"], line_col, "not one JSON object")
 
 
+def nested_people(objects: DataFrame, object_col: str) -> DataFrame:
+    """People with address and tags, typed member by member, from JSON objects read as variants.
+
+    A member of another type than expected is null, and so is an element of ``tags``
+    that is no string.  Text is kept as it is, so a zip keeps its leading zeros.
+    """
+    whole = F.col(object_col)
+    address, tags = (F.variant_get(whole, f"$.{name}", "variant") for name in ("address", "tags"))
+    is_object = F.schema_of_variant(address).startswith("OBJECT")
+    elements = F.when(F.schema_of_variant(tags).startswith("ARRAY"), F.variant_get(tags, "$", "array<variant>"))
+    return objects.select(
+        json_string(whole, "name").alias("name"), json_bigint(whole, "age").alias("age"),
+        json_string(whole, "favorite_color").alias("favorite_color"),
+        F.when(is_object, F.struct(*[json_string(address, m).alias(m) for m in ("city", "zip")])).alias("address"),
+        F.transform(elements, lambda x: F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))).alias("tags"))
+
+
 def json_string_members(lines: DataFrame, members: Sequence[str], line_col: str = "value") -> Parsed:
     """Chosen top-level string members of JSON-object lines (null when absent or not a string)."""
+    allow_repeated_members(lines.sparkSession)
     obj = json_object(line_col)
     staged = lines.select(F.col(line_col), obj.alias("_obj"))
     staged = staged.select(line_col, F.col("_obj").isNotNull().alias("_ok"),

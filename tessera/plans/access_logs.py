@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.logs import parse_access_log
 from tessera.operators import callbacks, logs
+from tessera.session import run_folder
+from tessera.sources.log_archive import LogArchive
 from tessera.sources.tables import read_table
 
 
@@ -188,3 +190,55 @@ FROM (SELECT lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+
       FROM parsed WHERE matched)
 WHERE host <> '' GROUP BY host
 """
+
+
+def log_page_transitions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How often visitors go from one page straight to another, and how many of them do."""
+    return logs.page_steps(_lines(spark, data_dir), gap_minutes)
+
+
+_TIMED_SQL = PARSED_LOGS_SQL + """,
+timed AS (SELECT ip, request, epoch_us(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z')) AS ts FROM parsed WHERE matched)
+"""
+
+LOG_PAGE_TRANSITIONS_SQL = _TIMED_SQL + """,
+visits AS (SELECT ip, ts, split_part(string_split(request, ' ')[2], '?', 1) AS page FROM timed
+           WHERE ts IS NOT NULL AND len(string_split(request, ' ')) >= 2),
+steps AS (SELECT ip, ts, page, lead(ts) OVER w AS next_ts, lead(page) OVER w AS next_page
+          FROM visits WINDOW w AS (PARTITION BY ip ORDER BY ts, page))
+SELECT page AS from_page, next_page AS to_page, count(*)::BIGINT AS n, count(DISTINCT ip)::BIGINT AS visitors
+FROM steps WHERE next_ts - ts <= 1800000000 GROUP BY page, next_page
+"""
+
+
+def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors who first came on a given day return any number of days later."""
+    return logs.visitor_retention(_lines(spark, data_dir))
+
+
+LOG_VISITOR_RETENTION_SQL = PARSED_LOGS_SQL + """,
+days AS (SELECT DISTINCT ip, day FROM parsed WHERE matched AND day IS NOT NULL),
+firsts AS (SELECT ip, min(day) AS first_day FROM days GROUP BY ip)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*)::BIGINT AS visitors,
+       any_value(cohort)::BIGINT AS cohort, count(*)::DOUBLE / any_value(cohort) AS share
+FROM days JOIN firsts USING (ip) JOIN (SELECT first_day, count(*) AS cohort FROM firsts GROUP BY first_day) USING (first_day)
+GROUP BY first_day, day
+"""
+
+
+def access_log_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load every log file into a lasting table split by day, twice, and return the stored table.
+
+    The second load replaces what the first one stored, so nothing is doubled.
+    """
+    archive = LogArchive(spark, path or run_folder(spark, "log-archive"))
+    for _ in range(2):
+        archive.load(_lines(spark, data_dir, "value", "source"))
+    return archive.rows()
+
+
+ACCESS_LOG_ARCHIVE_SQL = PARSED_LOGS_SQL + """
+SELECT day, make_timestamp(epoch_us(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z'))) AS requested_at,
+       ip, "user", request, status, bytes, referer, agent, source
+FROM parsed WHERE matched AND day IS NOT NULL
+"""

@@ -13,6 +13,9 @@ from tessera.operators import graph
 from tessera.operators.relational import top_n
 from tessera.sources.tables import read_table
 
+# Page from which clicks are counted.
+START_PAGE = "home"
+
 # PageRank settings of the link jobs.
 ROUNDS = 10
 DAMPING = 0.85
@@ -48,6 +51,11 @@ SELECT src, list(dst ORDER BY dst) AS targets, count(*)::BIGINT AS out_degree FR
 """
 
 
+def page_click_depth(spark: SparkSession, data_dir: str, start: str = START_PAGE) -> DataFrame:
+    """Fewest clicks that lead from the start page to each page; null for pages that no path reaches."""
+    return graph.click_depths(_edges(spark, data_dir), start)
+
+
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In- and out-degree of every page."""
     return graph.degrees(_edges(spark, data_dir))

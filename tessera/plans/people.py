@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.records import (conform_to, delimited_named, delimited_people, json_string_members,
-                                       parse_people_json)
-from tessera.functions.records import json_object, variant_schema
+                                       nested_people, parse_people_json)
+from tessera.functions.records import allow_repeated_members, json_object, variant_schema
 from tessera.operators.callbacks import map_rows
 from tessera.session import run_folder
 from tessera.sources.files import write_parquet
@@ -107,6 +107,7 @@ def people_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     back to the driver.  Lines that hold one object are then read with it as
     Spark's JSON reader would, so a member of an unexpected type reads as null.
     """
+    allow_repeated_members(spark)
     objects = _json_lines(spark, data_dir).select("value", json_object("value").alias("_o")).where("_o IS NOT NULL")
     inferred = objects.select(F.schema_of_variant_agg("_o")).first()[0]
     if not inferred or not inferred.startswith("OBJECT<"):
@@ -114,6 +115,24 @@ def people_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.select(F.from_json("value", variant_schema(inferred)).alias("_p")).select("_p.*")
 
 
+def people_nested_convert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """People with nested address and tags, converted from a JSON-lines file to Parquet and queried by path.
+
+    Lines that are no JSON object are set aside with their text in ``rejects``.  Line
+    breaks in an object can only stand between its members, where a space means the
+    same, so each object stays one line of the file.
+    """
+    folder = path or run_folder(spark, "people-nested")
+    allow_repeated_members(spark)
+    lines = _json_lines(spark, data_dir).withColumn("whole", json_object("value").isNotNull())
+    lines.where("NOT whole").select("value").write.parquet(f"{folder}/rejects")
+    lines.where("whole").select(F.translate("value", "\r\n", "  ")).write.text(f"{folder}/json")
+    objects = spark.read.option("singleVariantColumn", "person").json(f"{folder}/json")
+    write_parquet(nested_people(objects, "person"), f"{folder}/parquet")
+    return sql_on_file(spark, "parquet", f"{folder}/parquet",
+                       columns="name, age, favorite_color, address.city AS city, address.zip AS zip, tags")
+
+
 def people_colors_export(spark: SparkSession, data_dir: str, path: str | None = None,
                          mode: str = "errorifexists") -> DataFrame:
     """Name and favourite colour of every parsed person, saved as Parquet and read back."""

@@ -189,3 +189,9 @@ WHERE NOT coalesce(len(f) = 4
   AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
   AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL, false)
 """
+
+
+def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The items with the highest predicted rating among those each user has not rated yet; all ratings train the model."""
+    valid = ratings_parse(spark, data_dir)
+    return rating_ops.recommend_unrated(rating_ops.fit_als(valid, seed=SEED), valid, k)

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import request_time
-from tessera.functions.records import json_object, plain_int, rating_fields, variant_schema
+from tessera.functions.records import (allow_repeated_members, json_object, plain_int, rating_fields,
+                                       strip_whitespace, variant_schema, whitespace_fields)
 from tessera.operators import callbacks
 from tessera.operators.ratings import label_split
 from tessera.sources.files import convert_format
@@ -27,6 +28,19 @@ def test_only_one_whole_object_is_accepted(spark):
     assert _column(spark, good + bad, json_object("value").isNotNull()) == [True] * 3 + [False] * len(bad)
 
 
+def test_objects_may_repeat_a_member(spark):
+    allow_repeated_members(spark)
+    lines = ['{"name":"A","age":1,"age":2}', '{"a":1,"a":2} x']
+    assert _column(spark, lines, json_object("value").isNotNull()) == [True, False]
+
+
+def test_only_ascii_white_space_separates_fields(spark):
+    lines = ["x \x85", "x \u2028", "x\u2029 y \x85", " a\t\x0b b \r\n", "", "x" + " " * 1_000_000 + "y"]
+    want = [["x", "\x85"], ["x", "\u2028"], ["x\u2029", "y", "\x85"], ["", "a", "b"], [""], ["x", "y"]]
+    assert _column(spark, lines, whitespace_fields("value")) == want
+    assert _column(spark, [" \x85 ", "\t a\u2028\n"], strip_whitespace("value")) == ["\x85", "a\u2028"]
+
+
 def test_numbers_end_with_the_field(spark):
     assert _column(spark, ["8", "8\r", "8\n", "+8", " 8"], plain_int("value")) == [8, None, None, 8, None]
     lines = ["1::2::3.5::4", "1::2::3.5::4\r", "1::2\n::3.5::4", "1::2::3.5\n::4"]
