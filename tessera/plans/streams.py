@@ -19,13 +19,19 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import request_time
+from tessera.functions.text import utf8_text
 from tessera.operators.logs import matched_lines, report_records
 from tessera.plans.access_logs import PARSED_LOGS_SQL
+from tessera.operators.text_features import fit_classifier
+from tessera.session import run_folder
 from tessera.sources.tables import read_table, table_path
+from tessera.streaming import messages
 from tessera.streaming import operators as ops
 from tessera.streaming.sinks import (read_batches, read_update_log, run_append, run_per_batch, run_snapshot,
                                      run_update_log, stream_paths)
@@ -61,7 +67,7 @@ def topic_tick_word_count(spark: SparkSession, data_dir: str, topics: str = SUBS
 
 def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 1-second interval of messages delivered by the user-defined ``table_slices`` source."""
-    records = table_slices_stream(spark, table_path(data_dir, "stream_records"))
+    records = table_slices_stream(spark, table_path(data_dir, "stream_records"), run_folder(spark, "custom-source-progress"))
     words = ops.message_words(records.select("timestamp", "value"))
     return _tick_word_count(spark, words, 1, "custom-source-word-count")
 
@@ -293,3 +299,73 @@ SELECT make_timestamp(CAST(floor(epoch(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z'
          AS hour_start, status, count(*)::BIGINT AS n
 FROM parsed WHERE matched AND try_strptime(time, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL GROUP BY ALL
 """
+
+
+def _archived(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The message log, taken in as a stream; each record once."""
+    paths = stream_paths(spark, job)
+    messages.archive_records(topic_stream(spark, data_dir), paths)
+    return messages.read_archive(spark, paths.output)
+
+
+def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log in a lasting table that holds each record once, whatever is delivered again.
+
+    The stream ends after each of two parts and goes on from its checkpoint.  Then
+    the whole log is delivered again to a query without any progress.
+    """
+    paths = stream_paths(spark, "topic-archive")
+    records = read_table(spark, data_dir, "stream_records")
+    part = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2))
+    replay_tables([records.where(part == k) for k in range(2)], run_folder(spark, "topic-archive-queue"),
+                  lambda stream: messages.archive_records(stream, paths))
+    again = paths._replace(checkpoint=f"{paths.checkpoint}-again")
+    messages.archive_records(topic_stream(spark, data_dir), again)
+    return messages.read_archive(spark, paths.output)
+
+
+STREAM_TOPIC_ARCHIVE_SQL = """
+SELECT DISTINCT topic, partition, "offset", make_timestamp(epoch_us(timestamp)) AS timestamp, key, value,
+       CAST(make_timestamp(epoch_us(timestamp)) AS DATE) AS day
+FROM stream_records
+"""
+
+
+def stream_alert_context(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """For every alert, how many other messages its device sent in the hour before."""
+    return messages.messages_before(_archived(spark, data_dir, "alert-context"), "alerts", minutes)
+
+
+STREAM_ALERT_CONTEXT_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", make_timestamp(epoch_us(timestamp)) AS timestamp, key
+           FROM stream_records WHERE key IS NOT NULL)
+SELECT a.partition, a."offset", a.timestamp, count(o.topic)::BIGINT AS n_before
+FROM r a LEFT JOIN r o ON o.key = a.key AND o.topic <> 'alerts' AND o.timestamp BETWEEN a.timestamp - INTERVAL 60 MINUTE AND a.timestamp
+WHERE a.topic = 'alerts' GROUP BY a.partition, a."offset", a.timestamp
+"""
+
+
+def stream_device_silence(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """When devices fell silent for longer than some minutes, and when they came back."""
+    return messages.silences(_archived(spark, data_dir, "device-silence"), minutes)
+
+
+STREAM_DEVICE_SILENCE_SQL = """
+WITH r AS (SELECT key, timestamp AS silent_from, lead(timestamp) OVER (PARTITION BY key ORDER BY timestamp) AS back_at
+           FROM stream_records WHERE key IS NOT NULL)
+SELECT make_timestamp(epoch_us(silent_from)) AS silent_from, make_timestamp(epoch_us(back_at)) AS back_at FROM r
+WHERE coalesce(back_at, (SELECT max(timestamp) FROM stream_records)) - silent_from > INTERVAL 10 MINUTE
+"""
+
+
+def stream_text_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message scored by the text classifier, which is fitted, saved and loaded again before the stream starts."""
+    paths = stream_paths(spark, "text-scoring")
+    saved = f"{run_folder(spark, 'text-scoring-model')}/model"
+    fit_classifier(read_table(spark, data_dir, "labeled_texts")).write().save(saved)
+    texts = topic_stream(spark, data_dir).where("value IS NOT NULL").select(
+        "topic", "partition", "offset", utf8_text("value").alias("text"))
+    scored = PipelineModel.load(saved).transform(texts).select(
+        "topic", "partition", "offset", vector_to_array("probability")[1].alias("probability"), "prediction")
+    run_append(scored, paths)
+    return spark.read.parquet(paths.output)

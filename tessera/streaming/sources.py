@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator, Sequence
 
@@ -85,59 +86,70 @@ def replay_tables(tables: Sequence[DataFrame], folder: str, run: Callable[[DataF
 
 # ------------------------------------------------------------ user-defined source
 
-class RowGroupPartition(InputPartition):
-    """One row group of one Parquet file."""
+class FilePartition(InputPartition):
+    """One Parquet file."""
 
-    def __init__(self, path: str, row_group: int):
-        super().__init__((path, row_group))
+    def __init__(self, path: str):
+        super().__init__(path)
         self.path = path
-        self.row_group = row_group
 
 
 class TableSlicesStreamReader(DataSourceStreamReader):
-    """Offsets name the last file read, in the order of modification time and name.
+    """Reads every Parquet file of a table once, whenever it is added and whatever its name or age.
 
-    A file that is added later comes after all read ones, whatever its name.
-    Only the footers of new files are opened.
+    The names of files found for the first time are listed in ``progress``, in one
+    small file per offset; the offset is the number of lists.
     """
 
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType, progress: str):
         self.path = path
         self.schema = schema
+        self.progress = progress
 
     def initialOffset(self) -> dict:
-        return {"modified": -1, "file": ""}
+        return {"lists": 0}
+
+    def _listed(self) -> list[list[str]]:
+        import pyarrow.fs as pafs
+
+        fs, root = _file_system(self.progress)
+        fs.create_dir(root, recursive=True)
+        names = sorted(f.path for f in fs.get_file_info(pafs.FileSelector(root)) if f.path.endswith(".json"))
+        lists = []
+        for name in names:
+            with fs.open_input_stream(name) as handle:
+                lists.append(json.loads(handle.read()))
+        return lists
 
     def latestOffset(self) -> dict:
-        modified, name = max(_parquet_files(self.path)[1])
-        return {"modified": modified, "file": name}
+        lists = self._listed()
+        new = sorted(set(_parquet_files(self.path)[1]).difference(*lists))
+        if new:
+            fs, root = _file_system(self.progress)
+            target = f"{root}/{len(lists) + 1:09}"
+            with fs.open_output_stream(target) as handle:
+                handle.write(json.dumps(new).encode())
+            fs.move(target, f"{target}.json")
+            lists.append(new)
+        return {"lists": len(lists)}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        import pyarrow.parquet as pq
-
-        fs, files = _parquet_files(self.path)
-        first, last = ((offset["modified"], offset["file"]) for offset in (start, end))
-        found = []
-        for file in sorted(files):
-            if first < file <= last:
-                with fs.open_input_file(file[1]) as handle:
-                    found += [RowGroupPartition(file[1], k) for k in range(pq.ParquetFile(handle).metadata.num_row_groups)]
-        return found
+        return [FilePartition(name) for names in self._listed()[start["lists"]:end["lists"]] for name in names]
 
-    def read(self, partition: RowGroupPartition) -> Iterator:
+    def read(self, partition: FilePartition) -> Iterator:
         import pyarrow.parquet as pq
 
-        fs, _ = _parquet_files(self.path, listing=False)
+        fs, _ = _file_system(self.path)
         with fs.open_input_file(partition.path) as handle:
-            table = pq.ParquetFile(handle).read_row_group(partition.row_group, columns=self.schema.fieldNames())
-        yield from table.to_batches()
+            yield from pq.ParquetFile(handle).iter_batches(columns=self.schema.fieldNames())
 
 
 class TableSlicesDataSource(DataSource):
-    """Streaming source ``table_slices``: a Parquet file or folder, read one row group per partition.
+    """Streaming source ``table_slices``: a Parquet file or folder, read one file per partition.
 
-    Options: ``path`` (required).  The
-    schema is the table's own unless one is given to the reader.
+    Options: ``path``, and ``progress``, a folder of the query's own beside its
+    checkpoint, where the names of the files already read are kept.  The schema is
+    the table's own unless one is given to the reader.
     """
 
     @classmethod
@@ -148,27 +160,31 @@ class TableSlicesDataSource(DataSource):
         import pyarrow.parquet as pq
 
         fs, files = _parquet_files(self.options["path"])
-        with fs.open_input_file(min(files)[1]) as handle:
+        with fs.open_input_file(min(files)) as handle:
             arrow_schema = pq.read_schema(handle)
         return ", ".join(f"`{f.name}` {_ddl_type(f.type)}" for f in arrow_schema)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return TableSlicesStreamReader(self.options["path"], schema)
+        return TableSlicesStreamReader(self.options["path"], schema, self.options["progress"])
+
+
+def _file_system(path: str):
+    """The file system of ``path`` and the path in it."""
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
 
 
-def _parquet_files(path: str, listing: bool = True):
-    """The file system of ``path`` and, when ``listing``, its Parquet files as (modification time, name)."""
+def _parquet_files(path: str):
+    """The file system of ``path`` and the names of its Parquet files."""
     import pyarrow.fs as pafs
 
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
-    if not listing:
-        return fs, []
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.File:
-        return fs, [(info.mtime_ns, root)]
+    fs, root = _file_system(path)
+    if fs.get_file_info(root).type == pafs.FileType.File:
+        return fs, [root]
     found = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    files = [(f.mtime_ns, f.path) for f in found if f.type == pafs.FileType.File and f.base_name.endswith(".parquet")
-                   and not f.base_name.startswith(("_", "."))]
+    files = [f.path for f in found if f.type == pafs.FileType.File and f.base_name.endswith(".parquet")
+             and not f.base_name.startswith(("_", "."))]
     if not files:
         raise FileNotFoundError(f"no Parquet files under {path}")
     return fs, files
@@ -198,7 +214,7 @@ def _ddl_type(arrow_type) -> str:
     raise TypeError(f"unsupported column type {arrow_type}")
 
 
-def table_slices_stream(spark: SparkSession, path: str) -> DataFrame:
+def table_slices_stream(spark: SparkSession, path: str, progress: str) -> DataFrame:
     """A Parquet file or folder read as a stream by the user-defined ``table_slices`` source."""
     spark.dataSource.register(TableSlicesDataSource)
-    return spark.readStream.format("table_slices").option("path", path).load()
+    return spark.readStream.format("table_slices").option("path", path).option("progress", progress).load()

@@ -83,11 +83,13 @@ def test_source_reads_every_file_once_across_restarts(spark, tmp_path):
         os.utime(folder / name, (modified, modified))
 
     add("m.parquet", 0, 1_700_000_000)
-    run_append(table_slices_stream(spark, str(folder)), paths)
+    run_append(table_slices_stream(spark, str(folder), str(tmp_path / "progress")), paths)
     add("a.parquet", 40, 1_700_000_100)
-    run_append(table_slices_stream(spark, str(folder)), paths)
-    run_append(table_slices_stream(spark, str(folder)), paths)
-    assert sorted(r.n for r in spark.read.parquet(paths.output).collect()) == list(range(80))
+    run_append(table_slices_stream(spark, str(folder), str(tmp_path / "progress")), paths)
+    run_append(table_slices_stream(spark, str(folder), str(tmp_path / "progress")), paths)
+    add("older.parquet", 80, 1_600_000_000)
+    run_append(table_slices_stream(spark, str(folder), str(tmp_path / "progress")), paths)
+    assert sorted(r.n for r in spark.read.parquet(paths.output).collect()) == list(range(120))
 
 
 def test_json_files_convert_to_parquet(spark, tmp_path):
