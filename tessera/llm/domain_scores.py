@@ -10,9 +10,13 @@ A-Z lower-cased.
 
 The models are never gathered in one place.  Documents are dealt by id over blocks
 of about ``BLOCK_BYTES`` of text, so the number of blocks grows with the corpus and
-their memory does not.  Each block counts its own n-grams, the counts are summed by
-n-gram, and each block gets back the sums of those that other blocks hold too; of
-the others its own counts are the sums.
+their memory does not.  Each block counts its own n-grams and cuts the sorted hashes
+into as many ranges as there are blocks.  Every range goes to its owner as a Golomb
+code, a few bytes for each n-gram, with the counts.  The owner adds up what all blocks
+sent and answers with the totals in the same order, so no n-gram travels back.
+
+Hashes are cut to ``SPARE_BITS`` more bits than the text has bytes, so that about one
+n-gram in 100,000 shares its count with another.
 
 Edge cases: a text without words has score 0.  With no trusted documents the target
 model knows nothing and predicts every word alike.  Repeated rows are counted and
@@ -22,18 +26,20 @@ scored each; rows with a null id are never trusted.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import WordHashes, mixed, text_slices
-from tessera.session import run_folder
+from tessera.llm.exact_duplicates import golomb_code, golomb_values
 from tessera.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
+SPARE_BITS = 14
 SMOOTHING = 0.1
 # How many sightings of a context the shorter n-gram's prediction weighs as much as.
 BACK_OFF = 1.0
@@ -86,21 +92,76 @@ def _counts(block: pa.Table, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray
     return grams, all_n, target
 
 
-def _count(block: pa.Table) -> pa.Table:
-    grams, n, target = _counts(block, WordHashes())
-    number = block.column("block")[0].as_py()
-    return pa.table({"block": pa.array(np.full(len(grams), number, np.int32)), "gram": grams, "n": n, "n_target": target})
-
-
-def _scorer(vocabulary: int, totals: tuple[int, int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Scores a block's documents; ``totals`` are the numbers of words that the background and the target model saw."""
-    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+class _Ranges(NamedTuple):
+    """How hashes are cut to ``bits`` bits, and those into ``parts`` ranges."""
+    parts: int
+    bits: int
+
+    def short(self, grams: np.ndarray) -> np.ndarray:
+        """Cut hashes; the last bit tells words from longer n-grams."""
+        return (grams.view(np.uint64) >> np.uint64(64 - self.bits)).astype(np.int64) << 1 | (grams & 3 == 1)
+
+    @property
+    def span(self) -> int:
+        """Length of a range; even, so that the last bit stays in values counted from its start."""
+        return 2 * -(-(1 << self.bits) // self.parts)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int64).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.int64)
+
+
+def _counter(ranges: _Ranges) -> Callable[[pa.Table], pa.Table]:
+    """What a block sends to each owner: the n-grams in its range and their counts in all and in trusted documents."""
+    def run(block: pa.Table) -> pa.Table:
+        grams, *counts = _counts(block, WordHashes())
+        values, place = np.unique(ranges.short(grams), return_inverse=True)
+        sums = [np.bincount(place, c, len(values)) for c in counts]
+        starts = np.searchsorted(values, np.arange(ranges.parts + 1) * ranges.span)
+        rows = [(k, golomb_code(values[i:j] - k * ranges.span) if i < j else b"", int(j - i), *[_packed(x[i:j]) for x in sums])
+                for k, (i, j) in enumerate(zip(starts[:-1], starts[1:]))]
+        owner, code, size, n, n_target = zip(*rows)
+        number = block.column("block")[0].as_py()
+        return pa.table({"block": pa.array([number] * len(rows), pa.int32()), "owner": pa.array(owner, pa.int32()),
+                         "code": pa.array(code, pa.binary()), "size": pa.array(size, pa.int64()),
+                         "n": pa.array(n, pa.binary()), "n_target": pa.array(n_target, pa.binary())})
+
+    return run
+
+
+def _total(lists: pa.Table) -> pa.Table:
+    """An owner's answer to each block: total counts of its n-grams, and the vocabulary and words of the range."""
+    owner, sizes = lists.column("owner")[0].as_py(), lists.column("size").to_pylist()
+    values = np.concatenate([golomb_values(x) if x else np.zeros(0, np.int64) for x in lists.column("code").to_pylist()])
+    distinct, place = np.unique(values, return_inverse=True)
+    totals = [np.bincount(place, np.concatenate([_unpacked(x, n) for x, n in zip(lists.column(c).to_pylist(), sizes)]), len(distinct))
+              for c in ("n", "n_target")]
+    words = distinct & 1 == 1
+    if not owner:
+        words &= distinct != 1  # the empty place before a text is no word
+    ends = np.cumsum(sizes)[:-1]
+    answers = {c: pa.array([_packed(x) for x in np.split(total[place], ends)], pa.binary())
+               for c, total in zip(("n", "n_target"), totals)}
+    sums = [int(words.sum()), *[int(total[words].sum()) for total in totals]]
+    return pa.table({"block": lists.column("block"), "owner": lists.column("owner"), "size": lists.column("size"), **answers,
+                     "words": pa.array([sums] * len(sizes), pa.list_(pa.int64()))})
+
+
+def _scorer(ranges: _Ranges) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores a block's documents with the totals that the owners answered."""
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         hashes = WordHashes()
-        grams, *tables = _counts(block, hashes)
+        grams = _counts(block, hashes)[0]
+        answers = answers.sort_by("owner")
+        vocabulary, *totals = np.sum(answers.column("words").to_pylist(), axis=0).tolist()
+        back = np.unique(ranges.short(grams), return_inverse=True)[1]
+        tables = [np.concatenate([_unpacked(x, n) for x, n in zip(answers.column(c).to_pylist(), answers.column("size").to_pylist())])[back]
+                  for c in ("n", "n_target")]
         trusted = set(block.filter(block.column("trusted")).column("id").to_pylist()) - {None}
-        shared = np.searchsorted(grams, sums.column("gram").to_numpy())
-        for table, name in zip(tables, ("n", "n_target")):
-            table[shared] = sums.column(name).to_numpy()
         ids, sizes, means = [], [], ([], [])
         documents = block.filter(pc.invert(block.column("trusted")))
         for batch in text_slices(documents.to_batches(), "text", 1 << 20):
@@ -124,7 +185,7 @@ def _scorer(vocabulary: int, totals: tuple[int, int]) -> Callable[[pa.Table, pa.
                 def seen(k: int, where: np.ndarray) -> np.ndarray:
                     return table[place[k, where]] - own[k, where] * held
 
-                chance = (seen(0, at) + SMOOTHING) / (total - n[owner] * held + SMOOTHING * vocabulary)
+                chance = (seen(0, at) + SMOOTHING) / (total - n[owner] * held + SMOOTHING * max(vocabulary, 1))
                 for k in (1, 2):
                     chance = (seen(k, at) + BACK_OFF * chance) / (seen(k - 1, at - 1) + BACK_OFF)
                 out.append(np.bincount(owner, -np.log(chance), len(n)) / np.maximum(n, 1))
@@ -137,29 +198,21 @@ def _scorer(vocabulary: int, totals: tuple[int, int]) -> Callable[[pa.Table, pa.
 
 def domain_scores(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_tokens, the two models' mean losses in nats, and score (background minus target)."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "domain-scores")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.lit(False).alias("trusted"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
+    ranges = _Ranges(int(size // BLOCK_BYTES) + 1, min(size.bit_length() + SPARE_BITS, 60))
     marks = trusted_ids.select(F.col(trusted_ids.columns[0]).cast("long").alias("id"), F.lit(None).cast("string").alias("text"),
                                F.lit(True).alias("trusted")).distinct()
-    dealt = rows.unionByName(marks).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-
-    counts = dealt.groupBy("block").applyInArrow(_count, "block int, gram long, n long, n_target long")
-    same = Window.partitionBy("gram")  # a row for each block at most
-    single = F.col("gram").bitwiseAND(3) == 1
-    (counts.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("n_target").over(same).alias("n_target"),
-                   F.count(F.lit(1)).over(same).alias("holders")).where((F.col("holders") > 1) | single)
-     .drop("holders").write.parquet(f"{folder}/sums"))
-    sums = spark.read.parquet(f"{folder}/sums")
-    empty = 1  # the n-gram of one empty place
-    words = sums.where(single & (F.col("gram") != empty)).select("gram", "n", "n_target").distinct()
-    vocabulary, *totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)),
-                                    F.coalesce(F.sum("n_target"), F.lit(0))).first()
-
-    scored = dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
-        _scorer(max(vocabulary, 1), tuple(totals)), "id long, n_tokens long, target_loss double, background_loss double")
+    place = F.xxhash64(F.coalesce("id", F.xxhash64("text")))
+    dealt = rows.unionByName(marks).withColumn("block", F.pmod(place, F.lit(ranges.parts)).cast("int"))
+
+    # The texts are dealt once: both uses of a block's documents read the same shuffled data.
+    lists = dealt.groupBy("block").applyInArrow(
+        _counter(ranges), "block int, owner int, code binary, size long, n binary, n_target binary")
+    answers = lists.groupBy("owner").applyInArrow(
+        _total, "block int, owner int, size long, n binary, n_target binary, words array<long>")
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scorer(ranges), "id long, n_tokens long, target_loss double, background_loss double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "target_loss", "background_loss",
                          (F.col("background_loss") - F.col("target_loss")).alias("score"))
 
