@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import WordHashes, mixed, text_slices
+from tessera.llm.batches import WordHashes, mixed
 from tessera.llm.exact_duplicates import golomb_code, golomb_values
 from tessera.sources.tables import read_table
 
@@ -65,31 +65,26 @@ def _ngrams(texts: list[str | None], hashes: WordHashes) -> tuple[list[np.ndarra
     return [(x & ~np.uint64(3) | np.uint64(k)).view(np.int64) for k, x in enumerate(grams, 1)], is_word, sizes
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
-    return found, np.bincount(place, np.concatenate([np.zeros(0), *counts]), len(found)).astype(np.int64)
+class _Block(NamedTuple):
+    """The documents of a block, and each of their n-grams at the place where it ends."""
+    ids: list
+    good: np.ndarray     # per document: whether it is trusted
+    sizes: np.ndarray    # per document: words
+    text_of: np.ndarray  # per place: its document
+    grams: list[np.ndarray]
+    used: list[np.ndarray]  # places whose n-gram of that length counts
 
 
-def _counts(block: pa.Table, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams of a block in order, and their counts in all of its documents and in the trusted ones."""
+def _read(block: pa.Table) -> _Block:
     trusted = set(block.filter(block.column("trusted")).column("id").to_pylist()) - {None}
-    keys: dict[bool, list] = {False: [], True: []}
-    counts: dict[bool, list] = {False: [], True: []}
     documents = block.filter(pc.invert(block.column("trusted")))
-    for batch in text_slices(documents.to_batches(), "text", 1 << 20):
-        rows = list(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()))
-        for kind in (False, True):
-            (one, two, three), is_word, _ = _ngrams([text for x, text in rows if x in trusted or not kind], hashes)
-            context = is_word.copy()
-            context[:-1] |= is_word[1:]  # the empty place before a first word is what that word follows
-            grams, n = np.unique(np.concatenate([one[context], two[context], three[is_word]]), return_counts=True)
-            keys[kind].append(grams)
-            counts[kind].append(n)
-    grams, all_n = _summed(keys[False], counts[False])
-    good, good_n = _summed(keys[True], counts[True])
-    target = np.zeros(len(grams), np.int64)
-    target[np.searchsorted(grams, good)] = good_n
-    return grams, all_n, target
+    ids = documents.column("id").to_pylist()
+    grams, is_word, sizes = _ngrams(documents.column("text").to_pylist(), WordHashes())
+    context = is_word.copy()
+    context[:-1] |= is_word[1:]  # the empty place before a first word is what that word follows
+    places, words = np.flatnonzero(context), np.flatnonzero(is_word)
+    return _Block(ids, np.fromiter((x in trusted for x in ids), bool, len(ids)), sizes,
+                  np.repeat(np.arange(len(sizes)), sizes + 2), grams, [places, places, words])
 
 
 class _Ranges(NamedTuple):
@@ -118,9 +113,13 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
 def _counter(ranges: _Ranges) -> Callable[[pa.Table], pa.Table]:
     """What a block sends to each owner: the n-grams in its range and their counts in all and in trusted documents."""
     def run(block: pa.Table) -> pa.Table:
-        grams, *counts = _counts(block, WordHashes())
-        values, place = np.unique(ranges.short(grams), return_inverse=True)
-        sums = [np.bincount(place, c, len(values)) for c in counts]
+        own = _read(block)
+        grams = ranges.short(np.concatenate([x[used] for x, used in zip(own.grams, own.used)]))
+        good = np.concatenate([own.good[own.text_of[used]] for used in own.used])
+        values, n = np.unique(grams, return_counts=True)
+        found, n_found = np.unique(grams[good], return_counts=True)
+        sums = n, np.zeros(len(values), np.int64)
+        sums[1][np.searchsorted(values, found)] = n_found
         starts = np.searchsorted(values, np.arange(ranges.parts + 1) * ranges.span)
         rows = [(k, golomb_code(values[i:j] - k * ranges.span) if i < j else b"", int(j - i), *[_packed(x[i:j]) for x in sums])
                 for k, (i, j) in enumerate(zip(starts[:-1], starts[1:]))]
@@ -154,44 +153,39 @@ def _total(lists: pa.Table) -> pa.Table:
 def _scorer(ranges: _Ranges) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Scores a block's documents with the totals that the owners answered."""
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        grams = _counts(block, hashes)[0]
+        own = _read(block)
+        distinct, place, times = [], np.zeros((3, len(own.text_of)), np.int64), np.zeros((3, len(own.text_of)), np.int64)
+        for k, used in enumerate(own.used):
+            grams = ranges.short(own.grams[k][used])
+            order = np.argsort(grams, kind="stable")  # equal n-grams stay in the order of their texts
+            grams, used = grams[order], used[order]
+            new = np.diff(grams, prepend=-1) != 0
+            starts = np.flatnonzero(new | (np.diff(own.text_of[used], prepend=-1) != 0))
+            repeats = np.diff(starts, append=len(used))
+            distinct.append(grams[new])
+            place[k, used], times[k, used] = np.cumsum(new) - 1, np.repeat(repeats, repeats)
+
         answers = answers.sort_by("owner")
         vocabulary, *totals = np.sum(answers.column("words").to_pylist(), axis=0).tolist()
-        back = np.unique(ranges.short(grams), return_inverse=True)[1]
-        tables = [np.concatenate([_unpacked(x, n) for x, n in zip(answers.column(c).to_pylist(), answers.column("size").to_pylist())])[back]
-                  for c in ("n", "n_target")]
-        trusted = set(block.filter(block.column("trusted")).column("id").to_pylist()) - {None}
-        ids, sizes, means = [], [], ([], [])
-        documents = block.filter(pc.invert(block.column("trusted")))
-        for batch in text_slices(documents.to_batches(), "text", 1 << 20):
-            found, is_word, n = _ngrams(batch.column("text").to_pylist(), hashes)
-            at, owner = np.flatnonzero(is_word), np.repeat(np.arange(len(n)), n)
-            ids += batch.column("id").to_pylist()
-            sizes.append(n)
-
-            good = np.fromiter((x in trusted for x in ids[-len(n):]), bool, len(n))[owner]
-            counted = is_word.copy()
-            counted[:-1] |= is_word[1:]
-            text_of = np.repeat(np.arange(len(n)), n + 2)
-            place, own = np.zeros((3, len(is_word)), np.int64), np.zeros((3, len(is_word)), np.int64)
-            for k, keys in enumerate(found):
-                used = np.flatnonzero(is_word if k == 2 else counted)
-                distinct, back = np.unique(keys[used], return_inverse=True)
-                place[k, used] = np.searchsorted(grams, distinct)[back]
-                _, pair, times = np.unique(back * len(n) + text_of[used], return_inverse=True, return_counts=True)
-                own[k, used] = times[pair]
-            for table, total, out, held in zip(tables, totals, means, (np.ones(len(at), bool), good)):
-                def seen(k: int, where: np.ndarray) -> np.ndarray:
-                    return table[place[k, where]] - own[k, where] * held
-
-                chance = (seen(0, at) + SMOOTHING) / (total - n[owner] * held + SMOOTHING * max(vocabulary, 1))
-                for k in (1, 2):
-                    chance = (seen(k, at) + BACK_OFF * chance) / (seen(k - 1, at - 1) + BACK_OFF)
-                out.append(np.bincount(owner, -np.log(chance), len(n)) / np.maximum(n, 1))
-        background, target = (np.concatenate([np.zeros(0), *out]) for out in means)
-        return pa.table({"id": pa.array(ids, pa.int64()), "n_tokens": np.concatenate([np.zeros(0, np.int64), *sizes]),
-                         "target_loss": target, "background_loss": background})
+        sent = np.sort(np.concatenate(distinct))
+        sent = sent[np.diff(sent, prepend=-1) != 0]
+        at = own.used[2]
+        owner = own.text_of[at]
+        means = []
+        for name, total, held in zip(("n", "n_target"), totals, (np.ones(len(own.ids), bool), own.good)):
+            table = np.concatenate([_unpacked(x, n) for x, n in zip(answers.column(name).to_pylist(),
+                                                                    answers.column("size").to_pylist())])
+            tables = [table[np.searchsorted(sent, x)] for x in distinct]
+
+            def seen(k: int, where: np.ndarray) -> np.ndarray:
+                return tables[k][place[k, where]] - times[k, where] * held[owner]
+
+            chance = (seen(0, at) + SMOOTHING) / (total - own.sizes[owner] * held[owner] + SMOOTHING * max(vocabulary, 1))
+            for k in (1, 2):
+                chance = (seen(k, at) + BACK_OFF * chance) / (seen(k - 1, at - 1) + BACK_OFF)
+            means.append(np.bincount(owner, -np.log(chance), len(own.ids)) / np.maximum(own.sizes, 1))
+        return pa.table({"id": pa.array(own.ids, pa.int64()), "n_tokens": own.sizes, "target_loss": means[1],
+                         "background_loss": means[0]})
 
     return score
 
