@@ -25,7 +25,8 @@ Groups of any size are handled without comparing all their pairs:
 
 Edge cases: a null text, or one without words, has no shingles and is linked
 with nothing.  Repeated rows and repeated ids are returned as they come.  Ids
-are integers; rows with a null id keep their text's component.
+are integers; rows with a null id keep their text's component.  Of an id that has
+several texts, one is compared with similar texts, the others with equal ones only.
 """
 
 from __future__ import annotations
@@ -151,24 +152,29 @@ def _block_linker(shingle: int, percent: int):
     return run
 
 
-def _links_of_unlinked(to_hubs: DataFrame, groups: DataFrame, texts: DataFrame, shingle: int,
-                       percent: int) -> DataFrame:
+def _links_of_unlinked(to_hubs: DataFrame, groups: DataFrame, texts: DataFrame, shingle: int, percent: int,
+                       block: int, folder: str) -> DataFrame:
     """Links (a, b) between candidates of a hub that are in different components so far.
 
-    A hub's candidates are cut into blocks of about ``BLOCK_DOCUMENTS``, and so are
+    A hub's candidates are cut into blocks of about ``block``, and so are
     those outside the hub's component.  Each pair of blocks is compared in one
     task, which counts common shingles through an index of the block and returns
     only links.
     """
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` read back from a file, so that adaptive execution can split a large hub in the next join."""
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
     members = to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("id"))
     members = members.unionByName(members.select("hub", F.col("hub").alias("id")).distinct())
-    members = (members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-               .select("hub", "id", F.coalesce("component", "id").alias("component")))
-    main = members.where("id = hub").select("hub", F.col("component").alias("main"))
-    members = members.join(main, "hub").withColumn("apart", F.expr("component != main"))
-    sizes = members.groupBy("hub").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("n_all"),
-        F.ceil(F.count_if("apart") / BLOCK_DOCUMENTS).cast("int").alias("n_apart")).where("n_apart > 0")
+    members = kept(members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+                   .select("hub", "id", F.coalesce("component", "id").alias("component")), "members")
+    main = kept(members.where("id = hub").select("hub", F.col("component").alias("main")), "main")
+    members = kept(members.join(main, "hub").withColumn("apart", F.expr("component != main")), "apart")
+    sizes = kept(members.groupBy("hub").agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_all"),
+        F.ceil(F.count_if("apart") / block).cast("int").alias("n_apart")).where("n_apart > 0"), "sizes")
     placed = members.join(sizes, "hub").withColumn("at", F.xxhash64("id"))
     whole = placed.select("hub", "id", "component", F.lit(False).alias("apart"), F.expr("pmod(at, n_all)").alias("i"),
                           F.explode(F.expr("sequence(0L, n_apart - 1L)")).alias("j"))
@@ -186,7 +192,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
-                    percent: int = 80, bands: int = 32, rows: int = 5) -> DataFrame:
+                    percent: int = 80, bands: int = 32, rows: int = 5, block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable over links) and kept.
 
     Two documents are linked if ``100 * common >= percent * union`` over their
@@ -223,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = spark.read.parquet(f"{folder}/links/step=1")
     groups = connected_components(first, "a", "b")
 
-    _links_of_unlinked(to_hubs, groups, texts, shingle, percent).write.parquet(f"{folder}/links/step=2")
+    _links_of_unlinked(to_hubs, groups, texts, shingle, percent, block, folder).write.parquet(f"{folder}/links/step=2")
 
     links = spark.read.parquet(f"{folder}/links").select("a", "b")
     found = connected_components(links, "a", "b").select(F.col("node").alias("class_id"), "component")

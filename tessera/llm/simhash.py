@@ -81,6 +81,14 @@ def as_hex(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
+def number_within(queries: DataFrame, stored: DataFrame, radius: int = 3, blocks: int = 6,
+                  width: int = WIDTH) -> DataFrame:
+    """(query, n_near) for each distinct query: rows of ``stored`` whose fingerprint is at most ``radius`` bits apart."""
+    copies = stored.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    found = fingerprints_within(queries, copies, radius, blocks, width)
+    return found.join(copies, "fingerprint").groupBy("query").agg(F.sum("copies").alias("n_near"))
+
+
 def fingerprints_within(queries: DataFrame, stored: DataFrame, radius: int = 3, blocks: int = 6,
                         width: int = WIDTH) -> DataFrame:
     """(query, fingerprint, distance) for each distinct query and stored fingerprint at most ``radius`` bits apart.
