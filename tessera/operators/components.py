@@ -6,6 +6,8 @@ neighbour, then each node's smaller neighbours are.  A round is two joins on
 node keys and two distributed aggregations; chains shorten by about half per
 round, and clusters that already form a star settle at once.  Each round's
 links are checkpointed, which keeps the plan small and survives lost executors.
+So are the smallest neighbours: then a join has a plain shuffle on both sides, and
+adaptive execution can split the links of a node that has a large share of them.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from tessera.session import checkpoint_root
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest of the node and its neighbours."""
     near = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "near")
-    smallest = near.groupBy("node").agg(F.min("near").alias("_m")).select("node", F.least("node", "_m").alias("smallest"))
+    smallest = (near.groupBy("node").agg(F.min("near").alias("_m")).select("node", F.least("node", "_m").alias("smallest"))
+                .checkpoint())
     return (near.join(smallest, "node").where("near > node")
             .select(F.col("near").alias("high"), F.col("smallest").alias("low")).distinct())
 
 
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of those neighbours."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest")).checkpoint()
     moved = (links.join(smallest, "high").where("low > smallest")
              .select(F.col("low").alias("high"), F.col("smallest").alias("low")))
     return moved.unionByName(smallest.select("high", F.col("smallest").alias("low"))).distinct()
