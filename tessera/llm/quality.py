@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import lookup_array
 from tessera.sources.tables import read_table
 
+WHITE_SPACE = " \t\n\x0b\f\r"
 BUCKETS = 8192
 THRESHOLD = -0.08
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
@@ -33,7 +34,9 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def _words(text: Column) -> Column:
     """Words between ASCII white space; one empty word if there is none."""
-    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    text = F.coalesce(text, F.lit(""))
+    ends = F.substring(text, 1, 1).isin(*WHITE_SPACE) | F.substring(text, -1, 1).isin(*WHITE_SPACE)
+    return F.split(F.when(ends, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text), r"[\x20\x09-\x0D]+")
 
 
 def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -43,16 +46,15 @@ def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
     The trusted counts are smoothed by ``buckets`` more n-grams that follow the whole corpus.
     """
     def counts(rows: DataFrame, name: str) -> DataFrame:
-        def hashed(word: Column, k: Column) -> Column:
-            after = F.get("words", k + 1)
-            return F.when(word != "", F.array(F.pmod(F.xxhash64(word), F.lit(buckets)), F.when(
-                after.isNotNull(), F.pmod(F.xxhash64(word, after), F.lit(buckets)))))
-
         words = rows.select(_words(F.col(f"`{text_col}`")).alias("words"))
-        found = words.select(F.explode(F.flatten(F.transform("words", hashed))).alias("bucket"))
-        return found.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
-
-    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct()
+        places = words.select("words", F.posexplode("words").alias("at", "word"))
+        pair = F.get("words", F.col("at") + 1)
+        hashed = places.where("word != ''").select(F.explode(F.array(
+            F.pmod(F.xxhash64("word"), F.lit(buckets)),
+            F.when(pair.isNotNull(), F.pmod(F.xxhash64("word", pair), F.lit(buckets))))).alias("bucket"))
+        return hashed.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct().hint("shuffle_hash")
     trusted = dict(counts(docs.join(ids, id_col, "left_semi"), "n").collect())
     if not trusted:
         return [0.0] * buckets
