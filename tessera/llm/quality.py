@@ -72,7 +72,8 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
     ``n_repeat_words`` counts the words covered by runs of three words that occur
     twice or more in the text.  Runs are found by hash and position packed into
     one sorted number, so a long text costs no more per word than a short one;
-    runs with equal hashes are then compared word by word.
+    in texts of over 65,536 words, where fewer bits are left for the hash, runs with
+    equal hashes are then compared word by word.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -88,7 +89,7 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
 
     def same(other: str) -> str:
         words = " AND ".join(f"get(__words, int(run & __mask) + {n}) = get(__words, int({other} & __mask) + {n})" for n in range(3))
-        return f"((run ^ {other}) BETWEEN 0 AND __mask AND {words})"
+        return f"((run ^ {other}) BETWEEN 0 AND __mask AND (__mask < 65536 OR {words}))"
 
     rows = rows.withColumn("__repeats", F.expr(f"""sort_array(transform(filter(__runs, (run, k) ->
         {same("get(__runs, k + 1)")} OR {same("get(__runs, k - 1)")}), run -> run & __mask))"""))
