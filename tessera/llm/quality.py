@@ -71,7 +71,8 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
 
     ``n_repeat_words`` counts the words covered by runs of three words that occur
     twice or more in the text.  Runs are found by hash and position packed into
-    one sorted number, so a long text costs no more per word than a short one;
+    one sorted number, so a long text costs no more per word than a short one, and
+    only in texts where some hash occurs twice;
     in texts of over 65,536 words, where fewer bits are left for the hash, runs with
     equal hashes are then compared word by word.
     """
@@ -83,13 +84,15 @@ def quality_measures(docs: DataFrame, ratios: list[float], text_col: str = "text
     n = F.when(F.get("__words", F.lit(0)) == "", 0).otherwise(F.size("__words"))
     rows = rows.withColumn("__n", n).withColumn(
         "__mask", F.expr("shiftleft(1L, length(bin(size(__words)))) - 1"))
-    runs = F.expr("""sort_array(transform(sequence(0, greatest(__n - 3, 0)), k -> (xxhash64(
-        get(__words, k), get(__words, k + 1), get(__words, k + 2)) & ~__mask) | k))""")
-    rows = rows.withColumn("__runs", F.when(F.col("__n") > 3, runs))
+    hashes = F.expr("""transform(sequence(0, greatest(__n - 3, 0)), k ->
+        xxhash64(get(__words, k), get(__words, k + 1), get(__words, k + 2)))""")
+    rows = rows.withColumn("__hashes", F.when(F.col("__n") > 3, hashes))
+    rows = rows.withColumn("__runs", F.expr("""CASE WHEN size(array_distinct(__hashes)) < size(__hashes)
+        THEN sort_array(transform(__hashes, (hash, k) -> (hash & ~__mask) | k)) END"""))
 
     def same(other: str) -> str:
         words = " AND ".join(f"get(__words, int(run & __mask) + {n}) = get(__words, int({other} & __mask) + {n})" for n in range(3))
-        return f"((run ^ {other}) BETWEEN 0 AND __mask AND (__mask < 65536 OR {words}))"
+        return f"((run ^ {other}) & ~__mask = 0 AND (__mask < 65536 OR {words}))"
 
     rows = rows.withColumn("__repeats", F.expr(f"""sort_array(transform(filter(__runs, (run, k) ->
         {same("get(__runs, k + 1)")} OR {same("get(__runs, k - 1)")}), run -> run & __mask))"""))
