@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import matches_log_pattern, parse_access_log, request_time, utc_day
+from tessera.operators.networks import with_network
 from tessera.operators.relational import predicate_fraction, top_n
 
 
@@ -186,3 +187,14 @@ def visitor_retention(lines: DataFrame, line_col: str = "value") -> DataFrame:
     counts = later.groupBy("first_day", "days_later").agg(F.count(F.lit(1)).alias("visitors"))
     cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
     return counts.withColumn("cohort", cohort).withColumn("share", F.col("visitors") / F.col("cohort"))
+
+
+def network_traffic(lines: DataFrame, networks: DataFrame, line_col: str = "value") -> DataFrame:
+    """(network, n, clients, bytes) of matched lines for the longest of ``networks`` that each address lies in.
+
+    Lines are counted per address first, so an address that writes many is looked up once.
+    """
+    parsed = parse_access_log(lines, line_col, only_matched=True).select("ip", "bytes")
+    clients = parsed.groupBy("ip").agg(F.count(F.lit(1)).alias("n"), F.sum(_bytes_or_zero()).alias("bytes"))
+    return with_network(clients, networks).groupBy("network").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("clients"), F.sum("bytes").alias("bytes"))

@@ -64,6 +64,26 @@ def rmse(table: DataFrame, label: str = "rating", prediction: str = "prediction"
     return table.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def compare_regularizations(ratings: DataFrame, strengths: Sequence[float], user: str = "user_id", item: str = "item_id",
+                            seed: int = 42) -> DataFrame:
+    """(regularization, n_test, rmse, best): the error of one factorization per strength on the same held-out ratings.
+
+    All ratings of a user for an item are in the same part of the split.  The lowest error is the best, of
+    equal ones that of the larger strength; without a test rating that can be scored, none is.
+    """
+    parts = label_split(ratings, seed=seed, by=[user, item]).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (parts.where(F.col("part") == part) for part in ("train", "test"))
+    scores = []
+    for strength in strengths:
+        found = (0, None) if train.isEmpty() else rmse(predict_pairs(fit_als(train, user, item, reg=strength, seed=seed), test)).first()
+        scores.append((float(strength), *found))
+    parts.unpersist()
+    best = min(((error, -strength) for strength, n, error in scores if n), default=(None, None))
+    return ratings.sparkSession.createDataFrame(
+        [(strength, n, error, n > 0 and (error, -strength) == best) for strength, n, error in scores],
+        "regularization double, n_test long, rmse double, best boolean")
+
+
 def item_mean_rmse(ratings: DataFrame, item: str = "item_id", rating: str = "rating") -> DataFrame:
     """One row: ratings and RMSE of predicting each rating by its item's mean rating."""
     r = F.col(rating).cast("double")

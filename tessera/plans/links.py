@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.relational import top_n
+from tessera.operators.triangles import neighbour_density
 from tessera.sources.tables import read_table
 
 # Page from which clicks are counted.
@@ -87,6 +88,23 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.link_components(_edges(spark, data_dir))
 
 
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How densely the neighbours of each page link among themselves, to find link farms."""
+    return neighbour_density(_edges(spark, data_dir))
+
+
+LINK_TRIANGLES_SQL = f"""
+WITH e AS ({EDGES_SQL}),
+near AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+counts AS (SELECT a AS node, count(*)::BIGINT AS neighbours FROM near GROUP BY a),
+closed AS (SELECT x.a AS node, count(*)::BIGINT AS triangles
+           FROM near x JOIN near y ON y.a = x.a AND y.b > x.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS density
+FROM (SELECT src AS node FROM e UNION SELECT dst FROM e) LEFT JOIN counts USING (node) LEFT JOIN closed USING (node)
+"""
+
+
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each page after 10 rounds of the unnormalized PageRank."""
     return graph.pagerank(_edges(spark, data_dir), ROUNDS, DAMPING)

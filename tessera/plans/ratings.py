@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import item_similarity
 from tessera.operators import ratings as rating_ops
 from tessera.operators.records import parse_ratings
 from tessera.session import run_folder
@@ -19,6 +20,9 @@ from tessera.sources.tables import read_table
 # Seed of the train/test split and of the factorization.
 SEED = 42
 
+# Regularization strengths that are compared.
+STRENGTHS = (0.01, 0.1, 0.3, 1.0)
+
 
 def _parsed(spark: SparkSession, data_dir: str):
     return parse_ratings(read_table(spark, data_dir, "rating_lines").select("value"))
@@ -195,3 +199,27 @@ def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """The items with the highest predicted rating among those each user has not rated yet; all ratings train the model."""
     valid = ratings_parse(spark, data_dir)
     return rating_ops.recommend_unrated(rating_ops.fit_als(valid, seed=SEED), valid, k)
+
+
+def similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every item the ten that the same users rate most alike, by each user's current rating."""
+    return item_similarity.similar_items(ratings_current(spark, data_dir), k)
+
+
+SIMILAR_ITEMS_SQL = f"""
+WITH r AS (SELECT user_id, item_id, rating::DOUBLE AS rating FROM ({RATINGS_CURRENT_SQL})),
+lengths AS (SELECT item_id, sqrt(sum(rating * rating)) AS length FROM r GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS similar_id, sum(a.rating * b.rating) AS product, count(*)::BIGINT AS common
+          FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY a.item_id, b.item_id),
+alike AS (SELECT p.item_id, similar_id, product / (x.length * y.length) AS likeness, common
+          FROM pairs p JOIN lengths x ON x.item_id = p.item_id JOIN lengths y ON y.item_id = similar_id
+          WHERE common >= 2 AND x.length > 0 AND y.length > 0)
+SELECT item_id, pos::INTEGER AS pos, similar_id, likeness, common
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(likeness, 9) DESC, similar_id) AS pos FROM alike)
+WHERE pos <= 10
+"""
+
+
+def als_regularization_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the factorization for several regularization strengths, with the best one marked."""
+    return rating_ops.compare_regularizations(ratings_parse(spark, data_dir), STRENGTHS, seed=SEED)
