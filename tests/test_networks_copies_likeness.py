@@ -7,10 +7,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import assert_same_rows, rows_of
-from tessera.operators.item_similarity import similar_items
+from tessera.operators.item_similarity import _best_of_blocks, similar_items
 from tessera.operators.logs import network_traffic
 from tessera.operators.ratings import compare_regularizations
 from tessera.operators.triangles import neighbour_density
@@ -62,6 +63,15 @@ def test_likeness_over_many_blocks(spark, monkeypatch):
     assert similar_items(table.limit(0)).count() == 0
 
 
+def test_pairs_of_items_stay_in_their_task():
+    n = 300  # two users who rated the same items, which makes 44,850 pairs
+    rows = pa.table({"user": np.repeat([1, 2], n), "item": np.tile(np.arange(n), 2), "rating": np.full(2 * n, 4.0),
+                     "length": np.full(2 * n, np.sqrt(32)), "block": np.zeros(2 * n, int), "i": np.zeros(2 * n, int), "j": np.zeros(2 * n, int)})
+    best = _best_of_blocks(k=3, least_common=2)(rows).to_pylist()
+    assert len(best) == 3 * n and {r["common"] for r in best} == {2}
+    assert [r["similar_id"] for r in best if r["item"] == 1] == [0, 2, 3]
+
+
 def test_longest_network_wins(spark):
     rng = random.Random(5)
     networks = [(k, f"10.{rng.randrange(4)}.{rng.randrange(4)}.{rng.randrange(256)}", rng.choice([0, 8, 14, 16, 23, 24, 32])) for k in range(40)]
