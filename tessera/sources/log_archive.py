@@ -25,6 +25,14 @@ REJECTS = "value string, source string, load string"
 LOADS = "source string, number bigint, load string"
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """Parsed ``lines`` with value, source, requested_at and ``stored``: whether a line matches and has a valid time."""
+    parsed = parse_access_log(lines, keep=("value", "source")).withColumn("requested_at", request_time("time"))
+    dated = parsed.withColumn("stored", F.col("matched") & F.col("requested_at").isNotNull())
+    # A filter would be pushed below these columns and match the pattern several times per line.
+    return dated.select(F.explode(F.array(F.struct(*dated.columns))).alias("line")).select("line.*")
+
+
 class LogArchive:
     """Log files stored under ``path``; one load at a time may write."""
 
@@ -48,12 +56,11 @@ class LogArchive:
         """Store all lines (value, source) of some log files in place of what the archive holds of these files."""
         name = f"load-{uuid.uuid4().hex}"
         number = (self._read("loads", LOADS).agg(F.max("number")).first()[0] or 0) + 1
-        parsed = parse_access_log(lines, keep=("value", "source")).withColumn("requested_at", request_time("time"))
-        stored = F.col("matched") & F.col("requested_at").isNotNull()
+        parsed = dated_lines(lines)
         columns = ["requested_at", "ip", "user", "request", "status", "bytes", "referer", "agent", "source"]
-        rows = parsed.where(stored).select(*columns, utc_day(F.col("requested_at")).alias("day"), F.lit(name).alias("load"))
+        rows = parsed.where("stored").select(*columns, utc_day(F.col("requested_at")).alias("day"), F.lit(name).alias("load"))
         rows.hint("rebalance", "day").write.mode("append").partitionBy("day", "load").parquet(f"{self.path}/rows")
-        parsed.where(~stored).select("value", "source").write.parquet(f"{self.path}/rejects/load={name}")
+        parsed.where("NOT stored").select("value", "source").write.parquet(f"{self.path}/rejects/load={name}")
         (lines.select("source").distinct().withColumn("number", F.lit(number).cast("long")).coalesce(1)
          .write.parquet(f"{self.path}/loads/load={name}"))
 

@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same_rows, rows_of, sql_rows
 from tessera.operators import graph, ratings as rating_ops, text_features as tf
 from tessera.plans import access_logs, labeled_texts, links, people, ratings
-from tessera.sources.log_archive import LogArchive
+from tessera.sources.log_archive import LogArchive, dated_lines
 
 
 def _depths(edges, start):
@@ -71,6 +71,13 @@ def test_steps_across_the_cuts_of_one_busy_visitor(spark):
     assert got == {("/p0", "/p2"): (27, 1), ("/p2", "/p0"): (25, 1)}
 
 
+def test_archive_matches_each_line_once(spark):
+    lines = spark.range(1).selectExpr("string(id) AS value", "'a.log' AS source")
+    for kept in ("stored", "NOT stored"):
+        plan = dated_lines(lines).where(kept)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_replace(") == 1
+
+
 def test_archive_replaces_files_and_outlives_a_failed_load(spark, tmp_path, monkeypatch):
     archive = LogArchive(spark, str(tmp_path / "archive"))
 
