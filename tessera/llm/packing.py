@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import text_slices
-from tessera.llm.bpe import SPLIT_PATTERN, WHITE, TextEncoder
+from tessera.llm.bpe import SPLIT_PATTERN, WHITE
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
-SPACES = re.compile(f"[{WHITE}]")
+# Before the last of several white characters that precede a word.
+LAST_SPACE = re.compile(f"(?<=[{WHITE}])(?=[{WHITE}][^{WHITE}])")
 WORLD_PIECES = 4000
 ISLANDS = 3
 EPOCHS = 2
@@ -155,34 +156,21 @@ def vocabulary_ranks(tokenizer_path: str) -> dict[bytes, int]:
             if number not in tokenizer.get_added_tokens_decoder()}
 
 
-class JoinedWords:
-    """Encodes a list of words as one text and cuts its ids again at the words' ends.
+class WholeTexts:
+    """Ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    The split pattern always cuts before a space and on both sides of a line end
-    that stands between two other characters, so a word without a space before
-    it gets a line end there.
+    The split pattern's lookahead, which makes it slow, only says that of several
+    white characters before a word the last one stands apart.  So texts are cut
+    there and split by the pattern without it.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.lengths[list(ranks.values())] = list(map(len, ranks))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), "<u4")
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        found = {word: self._ids(word).tobytes() for word in words if SPACES.match(word[-1])}
-        others = [word for word in words if word not in found]
-        for k in range(0, len(others), 20_000):
-            some = others[k:k + 20_000]
-            parts = [word if word[0] == " " else "\n" + word for word in some]
-            ids = self._ids("".join(parts))
-            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part.encode()) for part in parts])) + 1
-            starts = np.concatenate(([0], ends[:-1])) + np.array([part[0] == "\n" for part in parts], np.int64)
-            data = ids.tobytes()
-            found.update((word, data[4 * a:4 * b]) for word, a, b in zip(some, starts.tolist(), ends.tolist()))
-        return [found[word] for word in words]
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN.replace(r"|\s+(?!\S)", ""), mergeable_ranks=ranks,
+                                          special_tokens={})
+
+    def __call__(self, text: str) -> bytes:
+        encode = self.encoding.encode_ordinary
+        return b"".join([np.array(encode(part), "<u4").tobytes() for part in LAST_SPACE.split(text)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
@@ -196,12 +184,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     id_type = dict(rows.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(JoinedWords(ranks))
+        encode = WholeTexts(ranks)
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in text_slices(batches, "text", 4 << 20):
             row, piece, start, length, ids = [], [], [], [], []
-            for k, tokens in enumerate(encoder([text or "" for text in batch.column("text").to_pylist()])):
-                tokens += end
+            for k, text in enumerate(batch.column("text").to_pylist()):
+                tokens = encode(text or "") + end
                 cuts = [0, *range(len(tokens) % size or size, len(tokens) + 1, size)]
                 for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     row.append(k)

@@ -202,6 +202,19 @@ def test_bpe_matches_the_library_and_round_trips(docs):
         assert state.ids() == bpe.PrefixEncoding(own, data[:5] + b"tion" + data[9:]).ids()
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_whole_texts_are_cut_at_white_space_as_the_pattern_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    tokenizer, encode, rng = Tokenizer.from_file(path), packing.WholeTexts(packing.vocabulary_ranks(path)), random.Random(6)
+    assert "(?!" not in encode.encoding._pat_str
+    parts = [" ", " ", "\n", "\t", "\x1c", "\x85", "\u3000", "\u200b", "a", "ing", "'s", "'", "9", "é", "漢", "!"]
+    for _ in range(3000):  # made-up texts
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_packing(docs):
     from tokenizers import Tokenizer
