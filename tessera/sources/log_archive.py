access_log_archive: read and parse each line once per load

Symptom: access_log_archive read its log lines three times in each load and parsed them twice, and reading the stored table also read the rows of replaced loads.
Evidence: on 1.8 million lines, 14.3 million rows were read, and two stages per load ran the log pattern over all lines (1480 task seconds per GB of input).
Fix: a load writes all lines in one pass, takes the rejected ones and the list of files from what it wrote, and readers skip the folders of replaced loads.
Effect: at 1 GB of input CPU 1498 -> 1008 s, shuffle 3.14 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.89 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7156 -> 4646 s, shuffle 18.86 -> 19.47 GB, spill 0.00 -> 0.00 GB, read 21.80 -> 11.35 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1541 -> 944 s, shuffle 3.14 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.89 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,8 @@ once.  Of each log file, only the rows of its latest listed load are read.  So a
 doubles nothing, a load that fails half-way is never seen, and readers always find a whole table.
 
 Folders under the archive's path: ``rows/day=.../load=...``, ``rejects/load=...`` (lines that
-do not match or have no valid time, with their file), ``loads/load=...``.
+do not match or have no valid time, with their file), ``loads/load=...``.  A load reads and parses
+its lines once: the rejected ones are written with the others, under no day, and copied from there.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ ROWS = ("requested_at timestamp, ip string, user string, request string, status
         "agent string, source string, day date, load string")
 REJECTS = "value string, source string, load string"
 LOADS = "source string, number bigint, load string"
+# The folder in which Spark puts rows without a day.
+NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -50,23 +53,27 @@ class LogArchive:
     def _latest(self) -> DataFrame:
         """(source, load): the load whose rows count for each file."""
         newest = F.max(F.struct("number", "load")).alias("newest")
-        return self._read("loads", LOADS).groupBy("source").agg(newest).select("source", F.col("newest.load").alias("load"))
+        # All numbers are above 0, but only for a side with a comparison does Spark skip the folders of other loads.
+        loads = self._read("loads", LOADS).where("number > 0")
+        return loads.groupBy("source").agg(newest).select("source", F.col("newest.load").alias("load"))
 
     def load(self, lines: DataFrame) -> None:
         """Store all lines (value, source) of some log files in place of what the archive holds of these files."""
         name = f"load-{uuid.uuid4().hex}"
         number = (self._read("loads", LOADS).agg(F.max("number")).first()[0] or 0) + 1
-        parsed = dated_lines(lines)
         columns = ["requested_at", "ip", "user", "request", "status", "bytes", "referer", "agent", "source"]
-        rows = parsed.where("stored").select(*columns, utc_day(F.col("requested_at")).alias("day"), F.lit(name).alias("load"))
+        rows = dated_lines(lines).select(
+            *columns, F.when(~F.col("stored"), F.col("value")).alias("value"),
+            F.when(F.col("stored"), utc_day(F.col("requested_at"))).alias("day"), F.lit(name).alias("load"))
         rows.hint("rebalance", "day").write.mode("append").partitionBy("day", "load").parquet(f"{self.path}/rows")
-        parsed.where("NOT stored").select("value", "source").write.parquet(f"{self.path}/rejects/load={name}")
-        (lines.select("source").distinct().withColumn("number", F.lit(number).cast("long")).coalesce(1)
-         .write.parquet(f"{self.path}/loads/load={name}"))
+        rejects = self._read(f"rows/{NO_DAY}/load={name}", "value string, source string")
+        rejects.write.parquet(f"{self.path}/rejects/load={name}")
+        sources = self._read(f"rows/*/load={name}", "source string").distinct()
+        sources.withColumn("number", F.lit(number).cast("long")).coalesce(1).write.parquet(f"{self.path}/loads/load={name}")
 
     def rows(self) -> DataFrame:
         """The stored requests."""
-        found = self._read("rows", ROWS).join(self._latest(), ["source", "load"], "left_semi")
+        found = self._read("rows", ROWS).where("day IS NOT NULL").join(self._latest(), ["source", "load"], "left_semi")
         return found.select("day", "requested_at", "ip", "user", "request", "status", "bytes", "referer", "agent", "source")
 
     def rejects(self) -> DataFrame:

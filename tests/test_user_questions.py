@@ -78,6 +78,27 @@ def test_archive_matches_each_line_once(spark):
         assert plan.count("regexp_replace(") == 1
 
 
+def test_load_reads_its_lines_once_and_readers_skip_replaced_loads(spark, tmp_path):
+    archive, seen = LogArchive(spark, str(tmp_path / "archive")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    good, late = _line("1.1.1.1", "01/Oct/2026:00:00:00", "/"), _line("1.1.1.1", "31/Feb/2026:00:00:00", "/")
+    rows = [(good, "a"), (good, "a"), (good, "b"), (good, None), (late, "a"), ("", "b"), (None, "b"), (None, "c")]
+    table = spark.createDataFrame(rows, "value string, source string")
+    for _ in range(2):
+        archive.load(table.mapInArrow(counted, table.schema))
+    assert seen.value == 2 * len(rows)
+    assert [(r.day.day, r.source) for r in archive.rows().orderBy("source").collect()] == [(1, "a"), (1, "a"), (1, "b")]
+    assert rows_of(archive.rejects()) == sorted([(late, "a"), ("", "b"), (None, "b"), (None, "c")], key=repr)
+    assert "dynamicpruning" in archive.rows()._jdf.queryExecution().executedPlan().toString()
+    archive.load(table.limit(0))
+    assert archive.rows().count() == 3
+
+
 def test_archive_replaces_files_and_outlives_a_failed_load(spark, tmp_path, monkeypatch):
     archive = LogArchive(spark, str(tmp_path / "archive"))
 
