op2_quality: drop most untrusted texts before they are shuffled

Symptom: to count the n-grams of trusted documents, op2_quality sent the texts of all documents through a shuffle, although most of them are thrown away by the join that follows.
Evidence: on 0.51 GB, 571 MB were shuffled; one stage wrote 563 MB of them for 256,410 documents, of which 77,722 are trusted.
Fix: a filter of fixed size (2^24 bits, at most 262,144 rows for each executor) drops most other documents during the scan; the exact join stays behind it.
Effect: at 0.6 GB of input CPU 571 -> 562 s, shuffle 0.69 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 34 -> 38 MB; at 6 GB of input CPU 4524 -> 4526 s, shuffle 6.86 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.14 GB, longest task 61 -> 61 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 278 -> 380 s, shuffle 0.20 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 34 -> 38 MB.

@@ -7,9 +7,10 @@ its n-grams under the two, divided by their number, and every document whose
 score reaches the threshold is kept; nothing is drawn at random.
 
 Everything runs as built-in expressions.  Counting adds up inside each task
-before one small shuffle of bucket counts; the ratio of each bucket, a table whose
-size is the ``buckets`` parameter, then becomes a constant of the scoring
-expression, so scoring needs no shuffle at all.
+before one small shuffle of bucket counts.  Whole texts are shuffled only to find the
+trusted ones, after a filter of fixed size has dropped most others.  The ratio of each
+bucket, a table whose size is the ``buckets`` parameter, then becomes a constant of the
+scoring expression, so scoring needs no shuffle at all.
 
 Edge cases: a null text, or one without words, has zero counts and a score of 0,
 and fails the base rules.  With no trusted documents every score is 0.  Columns
@@ -29,6 +30,9 @@ from tessera.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\f\r"
 BUCKETS = 8192
 THRESHOLD = -0.08
+# Bits of the filter for trusted documents, sent as 262,144 rows at most.  With as many such documents as bits, it
+# still drops a third of the others.
+FILTER_BITS = 1 << 24
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
 
 
@@ -39,6 +43,20 @@ def _words(text: Column) -> Column:
     return F.split(F.when(ends, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text), r"[\x20\x09-\x0D]+")
 
 
+def likely_listed(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without most of those whose id is not in ``ids``, so that a join with ``ids`` need not shuffle their texts.
+
+    Each listed id sets one of ``FILTER_BITS`` bits.  Only these are sent to all tasks, however many ids there are.
+    """
+    if docs.schema[id_col].dataType != ids.schema[id_col].dataType:  # equal ids would have different hashes
+        return docs
+    bit = F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    marks = ids.select(word.alias("__word"), place.alias("__place")).groupBy("__word").agg(
+        F.expr("bit_or(shiftleft(1L, __place))").alias("__bits"))
+    return docs.join(F.broadcast(marks), (F.col("__word") == word) & (F.getbit("__bits", place) == 1), "left_semi")
+
+
 def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  buckets: int = BUCKETS) -> list[float]:
     """Per bucket the log of its share in the trusted documents over its share in all documents.
@@ -54,8 +72,9 @@ def ngram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id"
             F.when(pair.isNotNull(), F.pmod(F.xxhash64("word", pair), F.lit(buckets))))).alias("bucket"))
         return hashed.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
 
-    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct().hint("shuffle_hash")
-    trusted = dict(counts(docs.join(ids, id_col, "left_semi"), "n").collect())
+    ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).distinct()
+    trusted_docs = likely_listed(docs, ids, id_col).join(ids.hint("shuffle_hash"), id_col, "left_semi")
+    trusted = dict(counts(trusted_docs, "n").collect())
     if not trusted:
         return [0.0] * buckets
     corpus = dict(counts(docs, "n").collect())

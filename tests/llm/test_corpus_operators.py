@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import bpe, domain_scores, language, near_duplicates, packing, quality, repeated_lines, shards, simhash, urls
 
@@ -96,6 +97,24 @@ def test_ratios_tell_trusted_text_from_junk(spark):
     assert quality.ngram_ratios(table, spark.createDataFrame([], "doc_id long"), buckets=8) == [0.0] * 8
 
 
+@pytest.mark.parametrize("bits", [64, quality.FILTER_BITS])
+def test_texts_of_other_documents_are_left_out_before_the_join(spark, monkeypatch, bits):
+    monkeypatch.setattr(quality, "FILTER_BITS", bits)
+    rows = [(k, f"w{k % 7} w{k % 5}") for k in [*range(3000), 3, 3]] + [(None, "w1"), (6, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    listed = [*range(0, 300, 3), 3, None, 9999]
+    ids = spark.createDataFrame([(k,) for k in listed], "doc_id long")
+    left = [r.doc_id for r in quality.likely_listed(docs, ids, "doc_id").collect()]
+    want = [k for k, _ in rows if k is not None and k in listed]
+    assert not Counter(want) - Counter(left)
+    assert len(left) < len(want) + 5 or bits == 64
+    only = docs.where(F.col("doc_id").isin(want))
+    others = spark.createDataFrame([(k,) for k in listed], "doc_id int")
+    ratios = quality.ngram_ratios(docs, ids, buckets=32)
+    assert ratios == quality.ngram_ratios(docs, others, buckets=32) == quality.ngram_ratios(docs, only.select("doc_id"), buckets=32)
+    assert any(ratios)
+
+
 def test_repeated_passages_go_where_they_occur_later(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nb\nc"), (4, "s\ns\ns\ns\ns"), (5, "a\nb"), (6, None), (None, "q"),
             (2, "x\na\nb\nc\ny")]
